@@ -1,0 +1,20 @@
+"""Small helpers shared by the operators."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Reference tables (lookups, mappings, registry, model metadata) are far below
+# this; beyond it the join falls back to a shuffle join.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast hint only after checking the row count stays under ``max_rows``."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def empty(spark, ddl: str) -> DataFrame:
+    return spark.createDataFrame([], ddl)
