@@ -7,7 +7,7 @@ then the greatest revision string; a winning tombstone deletes the document.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doclayers.functions.text import revision_generation
@@ -87,7 +87,7 @@ def export_quality(couch_docs: DataFrame) -> DataFrame:
         "database",
         "doc_id",
         "exported_at",
-        F.max("g").over(_doc_window().orderBy("exported_at").rowsBetween(-(1 << 62), -1)).alias("earlier_gen"),
+        F.max("g").over(_doc_window().orderBy("exported_at").rowsBetween(Window.unboundedPreceding, -1)).alias("earlier_gen"),
     )
     flagged = (
         rows.join(earlier_max, ["database", "doc_id", "exported_at"])
