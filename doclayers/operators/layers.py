@@ -68,7 +68,7 @@ def layer_rows(
     decoded_entries = []
     for k in range(max_coded):
         spec = F.get(F.col("coded"), k)
-        value = F.col("_vals").getItem(spec["column_name"])
+        value = F.try_element_at(F.col("_vals"), spec["column_name"])
         base = base.withColumn(f"_ref{k}", spec["ref"]).withColumn(f"_code{k}", ref_code(value))
         lk_k = lk.select(
             F.col("ref_table").alias(f"_ref{k}"), F.col("code").alias(f"_code{k}"), F.col("decoded").alias(f"_dec{k}")
@@ -79,7 +79,7 @@ def layer_rows(
         )
     plain = F.transform(
         F.coalesce(F.col("plain"), F.array().cast("array<string>")),
-        lambda c: F.struct(c.alias("key"), F.col("_vals").getItem(c).alias("value")),
+        lambda c: F.struct(c.alias("key"), F.try_element_at(F.col("_vals"), c).alias("value")),
     )
     entries = F.concat(plain, F.array(*decoded_entries)) if decoded_entries else plain
     entries = F.filter(dedupe_entries(entries), lambda e: e["key"].isNotNull() & e["value"].isNotNull())

@@ -94,7 +94,7 @@ def grandchild_elements(children: DataFrame, profiles1: DataFrame) -> DataFrame:
         F.concat(F.col("view_name"), F.col("key")).alias("view_name"),
         F.col("gid").cast("long").alias("parent_gid"),
         F.col("element").getItem("id").alias("parent_id"),
-        F.col("element").getItem(F.col("key")).alias("value"),
+        F.try_element_at(F.col("element"), F.col("key")).alias("value"),
     )
     return src.select(
         "tenant", "table_name", "parent_view", "key", "view_name", "parent_gid", "parent_id",
@@ -155,7 +155,7 @@ def decoded_child_lookups(children: DataFrame, bindings: DataFrame, lookups: Dat
     b = children.join(F.broadcast(bindings), ["tenant", "view_name"])
     vals = b.select(
         "tenant", "table_name", "view_name", "gid", "key", "ref_table",
-        F.col("element").getItem(F.col("key")).alias("value"),
+        F.try_element_at(F.col("element"), F.col("key")).alias("value"),
     ).filter(F.col("value").isNotNull())
     vals = vals.select("*", ref_code(F.col("value")).alias("code"), strip_last(F.col("key"), 2).alias("output_name"))
     lk = lookups.select("ref_table", "code", "label")

@@ -19,58 +19,43 @@ def role(n_values, nested):
     return F.when(n_values == 0, "empty").when(nested, "nested").otherwise("scalar")
 
 
-def table_profiles(rows: DataFrame, spatial: DataFrame, names: list[str]) -> DataFrame:
-    """Level-0 profile of each declared column of each spatial table."""
-    r = rows.join(spatial.select("tenant", "table_name"), ["tenant", "table_name"], "left_semi")
-    aggs = [F.first("columns").alias("columns")]
-    for i, n in enumerate(names):
-        aggs.append(F.count(F.col(n)).alias(f"_n{i}"))
-        aggs.append(F.bool_or(is_nested_value(F.col(n))).alias(f"_x{i}"))
-    g = r.groupBy("tenant", "table_name").agg(*aggs)
-    per_col = F.array(
-        *[
-            F.struct(F.lit(n).alias("c"), F.col(f"_n{i}").alias("n"), F.col(f"_x{i}").alias("x"))
-            for i, n in enumerate(names)
-        ]
+def declared_columns(rows: DataFrame, spatial: DataFrame) -> DataFrame:
+    """(tenant, table_name, column_name) declared by each spatial table."""
+    cols = rows.select("tenant", "table_name", "columns").dropDuplicates(["tenant", "table_name"])
+    return cols.join(spatial.select("tenant", "table_name"), ["tenant", "table_name"], "left_semi").select(
+        "tenant", "table_name", F.explode("columns").alias("column_name")
     )
-    return (
-        g.select("tenant", "table_name", "columns", F.explode(per_col).alias("p"))
-        .filter(F.array_contains("columns", F.col("p.c")))
-        .select(
-            "tenant",
-            F.col("table_name").alias("object_name"),
-            F.lit(0).alias("level"),
-            F.col("p.c").alias("column_name"),
-            F.col("p.n").alias("n_values"),
-            role(F.col("p.n"), F.coalesce(F.col("p.x"), F.lit(False))).alias("role"),
-        )
+
+
+def table_profiles(long: DataFrame, declared: DataFrame) -> DataFrame:
+    """Level-0 profile of each declared column of each spatial table.
+
+    One small aggregate per (tenant, table, column) over the long values; the
+    groups are few, so partial aggregation leaves one row per group and task
+    before the shuffle. Declared columns without a value are 'empty'.
+    """
+    stats = long.join(F.broadcast(declared.select("tenant", "table_name").distinct()), ["tenant", "table_name"], "left_semi")
+    stats = stats.groupBy("tenant", "table_name", "column_name").agg(
+        F.count(F.lit(1)).alias("n"), F.bool_or(is_nested_value(F.col("value"))).alias("x")
+    )
+    j = declared.join(stats, ["tenant", "table_name", "column_name"], "left")
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
+    return j.select(
+        "tenant",
+        F.col("table_name").alias("object_name"),
+        F.lit(0).alias("level"),
+        "column_name",
+        n.alias("n_values"),
+        role(n, F.coalesce(F.col("x"), F.lit(False))).alias("role"),
     )
 
 
-def sample_values(rows: DataFrame, profiles0: DataFrame, names: list[str]) -> DataFrame:
+def sample_values(long: DataFrame, profiles0: DataFrame) -> DataFrame:
     """Value of each populated column in the row with the smallest _id."""
-    r = rows.join(
-        profiles0.select("tenant", F.col("object_name").alias("table_name")).distinct(),
-        ["tenant", "table_name"],
-        "left_semi",
-    )
-    aggs = [
-        F.min(F.when(F.col(n).isNotNull(), F.struct(F.col("_id").alias("i"), F.col(n).alias("v")))).alias(f"_s{i}")
-        for i, n in enumerate(names)
-    ]
-    g = r.groupBy("tenant", "table_name").agg(*aggs)
-    per_col = F.array(*[F.struct(F.lit(n).alias("c"), F.col(f"_s{i}").alias("s")) for i, n in enumerate(names)])
     populated = profiles0.filter(F.col("role") != "empty").select(
         "tenant", F.col("object_name").alias("table_name"), "column_name"
     )
-    return (
-        g.select("tenant", "table_name", F.explode(per_col).alias("p"))
-        .select(
-            "tenant",
-            "table_name",
-            F.col("p.c").alias("column_name"),
-            F.col("p.s.i").alias("sample_id"),
-            F.col("p.s.v").alias("sample_value"),
-        )
-        .join(populated, ["tenant", "table_name", "column_name"], "left_semi")
-    )
+    s = long.join(F.broadcast(populated), ["tenant", "table_name", "column_name"], "left_semi")
+    return s.groupBy("tenant", "table_name", "column_name").agg(
+        F.min(F.struct(F.col("_id").alias("i"), F.col("value").alias("v"))).alias("s")
+    ).select("tenant", "table_name", "column_name", F.col("s.i").alias("sample_id"), F.col("s.v").alias("sample_value"))

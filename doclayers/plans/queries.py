@@ -163,7 +163,7 @@ def column_profiles(spark, base_dir):
 
 def sample_column_values(spark, base_dir):
     r = _r(spark, base_dir)
-    return profile.sample_values(r.rows, r.profiles0, r.names)
+    return profile.sample_values(r.long, r.profiles0)
 
 
 def array_element_keys(spark, base_dir):

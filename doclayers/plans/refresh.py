@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +17,7 @@ from doclayers import config
 from doclayers.config import DEFAULT, Settings
 from doclayers.operators import documents as docs
 from doclayers.operators import enrich, geometry, ingest, layers, model, nested, profile
-from doclayers.operators.util import broadcast_if_small
-from doclayers.session import require_checkpoint_dir
+from doclayers.session import checkpoint_dir
 from doclayers.sources import couch
 from doclayers.sources.model import read_classifiers
 from doclayers.sources.tables import Inputs
@@ -39,8 +39,11 @@ class Refresh:
         """
         if not self.materialize:
             return df
-        require_checkpoint_dir(self.spark)
-        return df.checkpoint(eager=True)
+        if checkpoint_dir(self.spark):
+            return df.checkpoint(eager=True)
+        # Without a shared checkpoint folder, keep the stage cached; lost
+        # blocks are recomputed from lineage.
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
 
     @classmethod
     def load(cls, spark: SparkSession, base_dir: str, settings: Settings = DEFAULT) -> "Refresh":
@@ -57,12 +60,12 @@ class Refresh:
 
     @cached_property
     def routed(self) -> DataFrame:
-        tables = broadcast_if_small(self.class_columns.select("table_name"))
+        tables = self.class_columns.select("table_name")
         return docs.with_routing(self.headers, tables, self.settings)
 
     @cached_property
     def pairs(self) -> DataFrame:
-        return broadcast_if_small(ingest.registry_pairs(self.inputs.tenant_registry))
+        return ingest.registry_pairs(self.inputs.tenant_registry)
 
     @cached_property
     def tenant_docs(self) -> DataFrame:
@@ -75,7 +78,7 @@ class Refresh:
 
     @cached_property
     def class_columns(self) -> DataFrame:
-        return model.class_columns(self.classifiers, self.settings)
+        return self._stage(model.class_columns(self.classifiers, self.settings))
 
     @cached_property
     def names(self) -> list[str]:
@@ -83,13 +86,13 @@ class Refresh:
 
     @cached_property
     def lookups(self) -> DataFrame:
-        return broadcast_if_small(self.inputs.lookup_values)
+        return self.inputs.lookup_values
 
     # -- class tables --------------------------------------------------------
     @cached_property
     def rows(self) -> DataFrame:
         loaded = self.tenant_docs.filter(F.col("status") == "loaded")
-        cc = broadcast_if_small(self.class_columns)
+        cc = self.class_columns
         return self._stage(ingest.class_rows(loaded, cc, self.names))
 
     @cached_property
@@ -98,7 +101,7 @@ class Refresh:
 
     @cached_property
     def spatial(self) -> DataFrame:
-        return self._stage(ingest.spatial_tables(self.rows))
+        return ingest.spatial_tables(self.rows)
 
     @cached_property
     def schemas(self) -> DataFrame:
@@ -113,7 +116,8 @@ class Refresh:
     # -- profiles ------------------------------------------------------------
     @cached_property
     def profiles0(self) -> DataFrame:
-        return self._stage(profile.table_profiles(self.rows, self.spatial, self.names))
+        declared = profile.declared_columns(self.rows, self.spatial)
+        return self._stage(profile.table_profiles(self.long, declared))
 
     @cached_property
     def elements(self) -> DataFrame:
@@ -125,7 +129,7 @@ class Refresh:
 
     @cached_property
     def profiles1(self) -> DataFrame:
-        return self._stage(nested.child_profiles(self.elements))
+        return nested.child_profiles(self.elements)
 
     @cached_property
     def gelements(self) -> DataFrame:
@@ -146,7 +150,7 @@ class Refresh:
     # -- lookups and hierarchy -------------------------------------------------
     @cached_property
     def bindings(self) -> DataFrame:
-        return self._stage(enrich.lookup_bindings(self.profiles0, self.inputs.lookup_mapping))
+        return enrich.lookup_bindings(self.profiles0, self.inputs.lookup_mapping)
 
     @cached_property
     def layer_cols(self) -> DataFrame:
@@ -154,11 +158,11 @@ class Refresh:
 
     @cached_property
     def qualified(self) -> DataFrame:
-        return self._stage(enrich.qualified_designations(self.rows, self.profiles0))
+        return enrich.qualified_designations(self.rows, self.profiles0)
 
     @cached_property
     def child_bindings(self) -> DataFrame:
-        return self._stage(nested.child_lookup_bindings(self.keys0, self.profiles1, self.inputs.lookup_mapping))
+        return nested.child_lookup_bindings(self.keys0, self.profiles1, self.inputs.lookup_mapping)
 
     @cached_property
     def child_decoded(self) -> DataFrame:
