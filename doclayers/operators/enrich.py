@@ -146,3 +146,10 @@ def duplicate_lookup_codes(lookups: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_rows"), F.array_sort(F.collect_list("label")).alias("labels"))
         .filter(F.col("n_rows") > 1)
     )
+
+
+# Reference SQL (DuckDB) for duplicate_lookup_codes.
+DUPLICATE_LOOKUP_CODES_SQL = """
+SELECT ref_table, code, count(*) AS n_rows, list_sort(list(label)) AS labels
+FROM lookup_values GROUP BY ref_table, code HAVING count(*) > 1
+"""

@@ -365,3 +365,11 @@ def rejected_documents(r: Refresh) -> DataFrame:
     geo = parsed.filter(~F.col("ok")).select("tenant", "database", "doc_id", "table_name", F.lit("bad_geometry").alias("reason"))
     return bad.unionByName(geo)
 
+
+
+# Reference SQL (DuckDB) for registered_tenants.
+REGISTERED_TENANTS_SQL = """
+SELECT DISTINCT r.database, r.tenant, 'digue_' || r.tenant || '_obj' AS schema_name,
+       EXISTS (SELECT 1 FROM couch_docs c WHERE c.database = r.database) AS has_exports
+FROM tenant_registry r
+"""

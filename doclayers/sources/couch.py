@@ -130,3 +130,46 @@ def _doc_window():
     from pyspark.sql import Window
 
     return Window.partitionBy("database", "doc_id")
+
+
+# Reference SQL (DuckDB) for current_documents: the winner per document by
+# generation, then revision string; winning tombstones dropped.
+CURRENT_DOCUMENTS_SQL = """
+WITH r AS (
+  SELECT DISTINCT database, doc_id, rev, seq, deleted, raw,
+         TRY_CAST(split_part(rev, '-', 1) AS BIGINT) AS gen
+  FROM couch_docs
+), w AS (
+  SELECT *, row_number() OVER (PARTITION BY database, doc_id
+                               ORDER BY gen DESC NULLS LAST, rev DESC, seq DESC, deleted DESC, raw DESC) AS rn
+  FROM r
+)
+SELECT database, doc_id, rev, seq, raw FROM w WHERE rn = 1 AND NOT deleted
+"""
+
+# Reference SQL (DuckDB) for export_quality_counts.
+EXPORT_QUALITY_COUNTS_SQL = """
+WITH d AS (
+  SELECT database, doc_id, rev, seq, deleted, exported_at, raw, count(*) AS copies,
+         TRY_CAST(split_part(rev, '-', 1) AS BIGINT) AS gen
+  FROM couch_docs GROUP BY ALL
+), flagged AS (
+  SELECT a.*, EXISTS (SELECT 1 FROM d b WHERE b.database = a.database AND b.doc_id = a.doc_id
+                      AND b.exported_at < a.exported_at AND b.gen > a.gen) AS late
+  FROM d a
+), w AS (
+  SELECT database, doc_id, deleted, raw, row_number() OVER (PARTITION BY database, doc_id
+         ORDER BY gen DESC NULLS LAST, rev DESC, seq DESC, deleted DESC, raw DESC) AS rn
+  FROM d
+), per_doc AS (
+  SELECT database, doc_id, sum(copies) AS n_rows, sum(copies - 1) AS n_repeated,
+         count(DISTINCT rev) AS n_revs, sum(CASE WHEN late THEN 1 ELSE 0 END) AS n_late
+  FROM flagged GROUP BY ALL
+)
+SELECT p.database, sum(n_rows)::BIGINT AS n_rows, sum(n_repeated)::BIGINT AS n_repeated, count(*)::BIGINT AS n_docs,
+       sum(CASE WHEN n_revs > 1 THEN 1 ELSE 0 END)::BIGINT AS n_multi_revision, sum(n_late)::BIGINT AS n_late,
+       sum(CASE WHEN w.deleted THEN 1 ELSE 0 END)::BIGINT AS n_deleted,
+       sum(CASE WHEN NOT w.deleted AND NOT (CASE WHEN json_valid(w.raw) THEN json_type(w.raw) = 'OBJECT' ELSE false END) THEN 1 ELSE 0 END)::BIGINT AS n_bad_json
+FROM per_doc p JOIN w ON p.database = w.database AND p.doc_id = w.doc_id AND w.rn = 1
+GROUP BY p.database
+"""
