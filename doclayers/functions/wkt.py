@@ -124,13 +124,22 @@ def parse_wkt(text: Column) -> Column:
     )
 
 
+_POINT_Z = rf"^\s*point\s*z\s*\(\s*({_NUM})\s+({_NUM})\s+{_NUM}\s*\)\s*$"
+_POINT = rf"^\s*point\s*\(\s*({_NUM})\s+({_NUM})(?:\s+{_NUM})?\s*\)\s*$"
+
+
 def parse_point(text: Column) -> Column:
-    """The vertex of a valid, non-empty WKT point; NULL for anything else."""
-    p = parse_wkt(text)
-    return F.when(
-        p["valid"] & (p["geom_type"] == "point") & ~p["is_empty"],
-        F.get(F.get(F.get(p["geom"], 0), 0), 0),
-    )
+    """The vertex of a valid, non-empty WKT point; NULL for anything else.
+
+    Same rules as :func:`parse_wkt` for points, written as two anchored
+    patterns so the check stays one regular-expression match per value.
+    """
+    low = F.lower(text)
+    z = low.rlike(_POINT_Z)
+    plain = low.rlike(_POINT)
+    x = F.when(z, F.regexp_extract(low, _POINT_Z, 1)).when(plain, F.regexp_extract(low, _POINT, 1))
+    y = F.when(z, F.regexp_extract(low, _POINT_Z, 2)).when(plain, F.regexp_extract(low, _POINT, 2))
+    return F.when(z | plain, F.struct(x.try_cast("double").alias("x"), y.try_cast("double").alias("y")))
 
 
 def _segments_length(ring: Column) -> Column:

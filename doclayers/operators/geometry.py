@@ -28,23 +28,26 @@ def parsed_geometries(rows: DataFrame, settings: Settings = DEFAULT) -> DataFram
     )
 
 
-def measured_geometries(rows: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def measured_geometries(rows: DataFrame, settings: Settings = DEFAULT, keep=()) -> DataFrame:
     """Valid, non-empty stored geometries with length, area, kind and suffix.
 
     Parsing happens once in its own projection; measures read the parsed
-    column. Surveyed positions are carried along for the display geometry.
+    column. Surveyed positions, and the ``keep`` columns, are carried along.
     """
     extra = [c for c in ("positiondebut", "positionfin", "linearid", "designation") if c in rows.columns]
+    extra += [c for c in keep if c not in extra]
     p = wkt.parse_wkt(F.col("geometry"))
     parsed = rows.filter(F.col("geometry").isNotNull()).select(*OBJ, *extra, p.alias("g"))
     ok = parsed.filter(F.col("g.valid") & ~F.col("g.is_empty")).select(
         *OBJ, *extra, F.col("g.geom_type").alias("geom_type"), F.col("g.geom").alias("geom")
     )
-    measured = ok.withColumn("length", wkt.geometry_length(F.col("geom_type"), F.col("geom"))).withColumn(
-        "area", wkt.geometry_area(F.col("geom_type"), F.col("geom"))
+    measured = ok.select(
+        "*",
+        wkt.geometry_length(F.col("geom_type"), F.col("geom")).alias("length"),
+        wkt.geometry_area(F.col("geom_type"), F.col("geom")).alias("area"),
     )
     kind = wkt.geometry_kind(F.col("area"), F.col("length"))
-    return measured.withColumn("kind", kind).withColumn("suffix", wkt.kind_suffix(F.col("kind")))
+    return measured.select("*", kind.alias("kind"), wkt.kind_suffix(kind).alias("suffix"))
 
 
 def point_geometries(measured: DataFrame) -> DataFrame:
@@ -86,7 +89,7 @@ def display_geometries(measured: DataFrame) -> DataFrame:
     s = wkt.parse_point(F.col("positiondebut")) if has_start else F.lit(None)
     e = wkt.parse_point(F.col("positionfin")) if has_end else F.lit(None)
     first = F.get(F.get(F.get(F.col("geom"), 0), 0), 0)
-    df = measured.withColumn("_s", s).withColumn("_e", e)
+    df = measured.select("*", s.alias("_s"), e.alias("_e"))
     both = F.col("_s").isNotNull() & F.col("_e").isNotNull()
     point = wkt.single_point(F.coalesce(F.col("_s"), first))
     line = F.when(both, F.array(F.array(F.array(F.col("_s"), F.col("_e"))))).otherwise(F.col("geom"))
@@ -95,4 +98,4 @@ def display_geometries(measured: DataFrame) -> DataFrame:
         .when(F.col("kind") == "linestring", line)
         .otherwise(F.col("geom"))
     )
-    return df.withColumn("display", shown.cast(wkt.GEOM)).drop("_s", "_e")
+    return df.select("*", shown.cast(wkt.GEOM).alias("display")).drop("_s", "_e")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from doclayers.functions.json import dedupe_entries
 from doclayers.functions.text import ref_code
 from doclayers.operators.enrich import decoded_value, hierarchy_tables
+from doclayers.operators.geometry import display_geometries
 from doclayers.operators.ids import dense_number
 
 LAYER_COLS = ("tenant", "view_name", "gid1", "_id", "designation", "kind", "geom", "attributes")
@@ -36,47 +37,62 @@ def layer_specs(layer_cols: DataFrame, bindings: DataFrame) -> DataFrame:
     )
 
 
+def with_values(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Adds ``_vals``: every column value by name, for per-table column lists."""
+    vals = F.map_from_arrays(F.array(*[F.lit(n) for n in names]), F.array(*[F.col(n) for n in names]))
+    return rows.withColumn("_vals", vals)
+
+
 def layer_rows(
-    rows: DataFrame,
-    shown: DataFrame,
-    qualified: DataFrame,
+    measured: DataFrame,
+    chain: DataFrame,
     profiles0: DataFrame,
     specs: DataFrame,
     lookups: DataFrame,
     names: list[str],
     max_coded: int,
+    settings=None,
 ) -> DataFrame:
-    """All layer rows of all tenants and spatial tables (LAYER_COLS).
+    """All layer rows of all tenants and spatial tables, before numbering.
 
-    ``shown`` holds the measured objects with their display geometry; objects
-    of tables where the hierarchy applies keep only those it resolves.
+    One pass over the measured objects (which carry their values in
+    ``_vals``): pick the display geometry, resolve the system through the
+    (small) section chain where the hierarchy applies, and decode coded
+    attributes with broadcast joins. Objects never meet another large table
+    on their own key.
     """
-    obj = ["tenant", "table_name", "_id"]
+    shown = display_geometries(measured)
     applies = hierarchy_tables(profiles0).select("tenant", "table_name", F.lit(True).alias("_applies"))
-    base = shown.select(*obj, "kind", "suffix", F.col("display").alias("geom"))
-    base = base.join(F.broadcast(applies), ["tenant", "table_name"], "left")
-    q = qualified.select(*obj, F.col("designation").alias("_qd"), F.lit(True).alias("_resolved"))
-    base = base.join(q, obj, "left").filter(F.col("_applies").isNull() | F.col("_resolved").isNotNull())
-    vals = F.map_from_arrays(F.array(*[F.lit(n) for n in names]), F.array(*[F.col(n) for n in names]))
-    r = rows.select(*obj, vals.alias("_vals"))
-    base = base.join(r, obj).join(F.broadcast(specs), ["tenant", "table_name"], "left")
-    base = base.withColumn(
-        "designation",
-        F.when(F.col("_applies").isNotNull(), F.col("_qd")).otherwise(F.col("_vals").getItem("designation")),
+    ch = chain.select(
+        "tenant", F.col("section_id").alias("_sid"), F.col("system_designation").alias("_sysd"), F.lit(True).alias("_resolved")
     )
+    section = F.col("linearid") if "linearid" in shown.columns else F.lit(None).cast("string")
+    base = shown.join(F.broadcast(applies), ["tenant", "table_name"], "left")
+    base = base.select("*", F.when(F.col("_applies").isNotNull(), section).alias("_sid"))
+    base = base.join(ch, ["tenant", "_sid"], "left").filter(F.col("_applies").isNull() | F.col("_resolved").isNotNull())
+    # Specs are metadata: one row per tenant and spatial table.
+    base = base.join(F.broadcast(specs), ["tenant", "table_name"], "left")
     lk = lookups.select("ref_table", "code", decoded_value(F.col("abbr"), F.col("label")).alias("decoded"))
-    decoded_entries = []
+    coded = [F.get(F.col("coded"), k) for k in range(max_coded)]
+    values = [F.try_element_at(F.col("_vals"), spec["column_name"]) for spec in coded]
+    base = base.select(
+        "*",
+        *[spec["ref"].alias(f"_ref{k}") for k, spec in enumerate(coded)],
+        *[ref_code(v).alias(f"_code{k}") for k, v in enumerate(values)],
+    )
     for k in range(max_coded):
-        spec = F.get(F.col("coded"), k)
-        value = F.try_element_at(F.col("_vals"), spec["column_name"])
-        base = base.withColumn(f"_ref{k}", spec["ref"]).withColumn(f"_code{k}", ref_code(value))
         lk_k = lk.select(
             F.col("ref_table").alias(f"_ref{k}"), F.col("code").alias(f"_code{k}"), F.col("decoded").alias(f"_dec{k}")
         )
         base = base.join(lk_k, [f"_ref{k}", f"_code{k}"], "left")
-        decoded_entries.append(
-            F.struct(spec["output_name"].alias("key"), F.when(value.isNotNull(), F.col(f"_dec{k}")).alias("value"))
-        )
+    decoded_entries = [
+        F.struct(spec["output_name"].alias("key"), F.when(v.isNotNull(), F.col(f"_dec{k}")).alias("value"))
+        for k, (spec, v) in enumerate(zip(coded, values))
+    ]
+    own = F.try_element_at(F.col("_vals"), F.lit("designation"))
+    designation = F.when(
+        F.col("_applies").isNotNull(), F.concat(F.coalesce(F.col("_sysd"), F.col("tenant")), F.lit(" "), own)
+    ).otherwise(own)
     plain = F.transform(
         F.coalesce(F.col("plain"), F.array().cast("array<string>")),
         lambda c: F.struct(c.alias("key"), F.try_element_at(F.col("_vals"), c).alias("value")),
@@ -88,10 +104,15 @@ def layer_rows(
         F.concat(F.lit("v_"), F.col("table_name"), F.lit("_"), F.col("suffix")).alias("view_name"),
         "table_name",
         "_id",
-        "designation",
+        designation.alias("designation"),
         "kind",
-        "geom",
+        F.col("display").alias("geom"),
         F.map_from_entries(entries).alias("attributes"),
     )
+    return out
+
+
+def number_layers(decoded: DataFrame) -> DataFrame:
+    """gid1: 1..n per view, by _id, then the attribute values in key order."""
     order = [F.col("_id"), F.array_sort(F.map_entries(F.col("attributes")))]
-    return dense_number(out, ["tenant", "view_name"], order, "gid1")
+    return dense_number(decoded, ["tenant", "view_name"], order, "gid1")

@@ -75,18 +75,23 @@ def supertypes(classifiers: DataFrame) -> DataFrame:
 
 
 def ancestors(classes: DataFrame, edges: DataFrame, max_depth: int) -> DataFrame:
-    """(class_name, ancestor, depth) for depth 0..max_depth, smallest depth kept."""
-    frontier = classes.select("class_name", F.col("class_name").alias("ancestor"), F.lit(0).alias("depth"))
-    reached = frontier
-    e = edges.select(F.col("class_name").alias("ancestor"), F.col("parent"))
+    """(class_name, ancestor, depth) for depth 0..max_depth, smallest depth kept.
+
+    One flat chain of ``max_depth`` left joins builds every ancestor path at
+    once (each join reads the previous level's result, not a re-derived one);
+    the path columns are then unpivoted. Cycles simply stop at the bound.
+    """
+    paths = classes.select("class_name", F.col("class_name").alias("a0"))
     for d in range(1, max_depth + 1):
-        frontier = (
-            frontier.join(e, "ancestor")
-            .select("class_name", F.col("parent").alias("ancestor"), F.lit(d).alias("depth"))
-            .distinct()
-        )
-        reached = reached.unionByName(frontier)
-    return reached.groupBy("class_name", "ancestor").agg(F.min("depth").alias("depth"))
+        step = edges.select(F.col("class_name").alias(f"a{d - 1}"), F.col("parent").alias(f"a{d}"))
+        paths = paths.join(step, f"a{d - 1}", "left")
+    levels = F.array(*[F.struct(F.col(f"a{d}").alias("ancestor"), F.lit(d).alias("depth")) for d in range(max_depth + 1)])
+    return (
+        paths.select("class_name", F.explode(levels).alias("l"))
+        .filter(F.col("l.ancestor").isNotNull())
+        .groupBy("class_name", F.col("l.ancestor").alias("ancestor"))
+        .agg(F.min("l.depth").alias("depth"))
+    )
 
 
 def inherited_attributes(classifiers: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

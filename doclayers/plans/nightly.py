@@ -24,18 +24,18 @@ def run_id_of(run_ts: str) -> str:
 
 
 def write_class_tables(r: Refresh, run_dir: str) -> None:
-    sinks.write_dataset(r.rows.drop("columns"), f"{run_dir}/tables", ("tenant", "table_name"))
+    sinks.write_dataset(r.rows.drop("columns"), f"{run_dir}/tables", ("tenant", "table_name"), ("_id",))
     sinks.write_dataset(outputs.full_refresh_plan(r), f"{run_dir}/refresh_plan", ("tenant",))
     sinks.write_dataset(outputs.rejected_documents(r), f"{run_dir}/rejected", ("tenant",))
 
 
 def write_layers(r: Refresh, run_dir: str) -> None:
-    sinks.write_dataset(r.layers, f"{run_dir}/layers", ("tenant", "view_name"))
+    sinks.write_dataset(r.layers, f"{run_dir}/layers", ("tenant", "view_name"), ("gid1",))
 
 
 def write_children(r: Refresh, run_dir: str) -> None:
-    sinks.write_dataset(r.children, f"{run_dir}/children", ("tenant", "view_name"))
-    sinks.write_dataset(r.grandchildren, f"{run_dir}/grandchildren", ("tenant", "view_name"))
+    sinks.write_dataset(r.children, f"{run_dir}/children", ("tenant", "view_name"), ("_id", "position"))
+    sinks.write_dataset(r.grandchildren, f"{run_dir}/grandchildren", ("tenant", "view_name"), ("gid",))
 
 
 def write_relations(r: Refresh, run_dir: str) -> None:
@@ -44,7 +44,7 @@ def write_relations(r: Refresh, run_dir: str) -> None:
 
 def write_provenance(r: Refresh, run_dir: str, run_ts: str) -> None:
     tables = outputs.table_provenance(r, run_ts[:10]).select("tenant", F.col("table_name").alias("object_name"), "comment")
-    views = r.layers.select("tenant", F.col("view_name").alias("object_name")).distinct().select(
+    views = r.layer_rows.select("tenant", F.col("view_name").alias("object_name")).distinct().select(
         "tenant", "object_name", F.concat(F.lit("Cree le "), F.lit(run_ts[:10])).alias("comment")
     )
     sinks.write_dataset(tables.unionByName(views), f"{run_dir}/provenance", ("tenant",))

@@ -114,7 +114,7 @@ def register_tenants(registry: DataFrame, candidates: DataFrame, run_ts=None) ->
 
 
 def nonempty_layers(r: Refresh) -> DataFrame:
-    return r.layers.groupBy("tenant", "view_name").agg(
+    return r.layer_rows.groupBy("tenant", "view_name").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("_id").alias("n_objects")
     )
 
@@ -149,7 +149,7 @@ def build_child_tables(r: Refresh) -> DataFrame:
 
 
 def relation_graph(r: Refresh) -> DataFrame:
-    layers = r.layers.select("tenant", "view_name", F.col("table_name").alias("grp")).distinct()
+    layers = r.layer_rows.select("tenant", "view_name", F.col("table_name").alias("grp")).distinct()
     children = r.children.select("tenant", "view_name", F.col("table_name").alias("grp")).distinct()
     grand = r.grandchildren.select("tenant", "view_name", F.col("parent_view").alias("parent")).distinct()
     return relations.edges(layers, children, grand)
@@ -157,7 +157,7 @@ def relation_graph(r: Refresh) -> DataFrame:
 
 def layer_view_columns(r: Refresh) -> DataFrame:
     """(tenant, view_name, table_name, column_name, ordinal) of every layer."""
-    lv = r.layers.select("tenant", "view_name", "table_name").distinct()
+    lv = r.layer_rows.select("tenant", "view_name", "table_name").distinct()
     attrs = r.layer_cols.select("tenant", "table_name", F.col("output_name").alias("c"))
     own = lv.select("tenant", "table_name").distinct().withColumn("c", F.lit("designation"))
     sorted_cols = attrs.unionByName(own).distinct().groupBy("tenant", "table_name").agg(
@@ -288,7 +288,7 @@ def view_name_conflicts(r: Refresh) -> DataFrame:
 
 
 def layer_measures_by_system(r: Refresh) -> DataFrame:
-    objs = r.layers.select("tenant", "table_name", "view_name", "_id", "kind", "geom").dropDuplicates(
+    objs = r.layer_rows.select("tenant", "table_name", "view_name", "_id", "kind", "geom").dropDuplicates(
         ["tenant", "view_name", "_id"]
     )
     q = r.qualified.select("tenant", "table_name", "_id", "system_id", "system_designation")
@@ -311,7 +311,7 @@ def section_object_counts(r: Refresh) -> DataFrame:
 
 
 def defect_observation_photos(r: Refresh, table: str = "desordre", column: str = "observations", photos: str = "photos") -> DataFrame:
-    lay = r.layers.filter(F.col("table_name") == table).select("tenant", "view_name", "_id")
+    lay = r.layer_rows.filter(F.col("table_name") == table).select("tenant", "view_name", "_id")
     child_view = f"v_{table}{column}"
     ch = r.children.filter(F.col("view_name") == child_view).select(
         "tenant", "_id", F.col("gid").alias("observation_gid"),

@@ -171,13 +171,20 @@ class Refresh:
     # -- geometry and layers -----------------------------------------------------
     @cached_property
     def measured(self) -> DataFrame:
-        return self._stage(geometry.measured_geometries(self.rows, self.settings))
+        with_vals = layers.with_values(self.rows.filter(F.col("geometry").isNotNull()), self.names)
+        return self._stage(geometry.measured_geometries(with_vals, self.settings, keep=("_vals",)))
 
     @cached_property
     def layers(self) -> DataFrame:
+        """Layer rows numbered within their view."""
+        return layers.number_layers(self.layer_rows)
+
+    @cached_property
+    def layer_rows(self) -> DataFrame:
+        """Layer rows with decoded attributes, not yet numbered."""
         specs = layers.layer_specs(self.layer_cols, self.bindings)
         max_coded = specs.select(F.max(F.size("coded")).alias("k")).first()["k"] or 0
-        shown = geometry.display_geometries(self.measured)
-        return layers.layer_rows(
-            self.rows, shown, self.qualified, self.profiles0, specs, self.lookups, self.names, max_coded
+        chain = enrich.section_chain(self.rows)
+        return self._stage(
+            layers.layer_rows(self.measured, chain, self.profiles0, specs, self.lookups, self.names, max_coded, self.settings)
         )

@@ -7,6 +7,8 @@ half-written refresh. Rerunning the same run overwrites its own folder.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,17 @@ def default_output_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/doclayers"
 
 
-def write_dataset(df: DataFrame, path: str, partition_by=("tenant",)) -> None:
-    """Replace the dataset at ``path``; a tenant absent from ``df`` leaves nothing behind."""
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+def write_dataset(df: DataFrame, path: str, partition_by=("tenant",), order=()) -> None:
+    """Replace the dataset at ``path``; a tenant absent from ``df`` leaves nothing behind.
+
+    Rows are range-partitioned on the partition columns and ``order`` first,
+    so each task writes a contiguous run of partitions (few files), and a
+    large partition is split over several tasks by the ``order`` columns.
+    """
+    keys = [*partition_by, *order]
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    out = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys) if keys else df
+    out.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
 def append_dataset(df: DataFrame, path: str, partition_by=()) -> None:
@@ -56,6 +66,7 @@ def publish_views(spark: SparkSession, dataset: str, listing: DataFrame, columns
     view read prunes to its own partition. Only the list of view names is
     collected to the driver.
     """
+    table = register_dataset(spark, dataset)
     views = listing.select("schema_name", "tenant", "view_name").distinct().collect()
     for schema in sorted({v["schema_name"] for v in views}):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}`")
@@ -63,11 +74,30 @@ def publish_views(spark: SparkSession, dataset: str, listing: DataFrame, columns
         cols = ", ".join(f"`{c}`" for c in (columns or {}).get(v["view_name"], ["*"])) if columns else "*"
         spark.sql(
             f"CREATE OR REPLACE VIEW `{v['schema_name']}`.`{v['view_name']}` AS "
-            f"SELECT {cols} FROM parquet.`{dataset}` "
+            f"SELECT {cols} FROM {table} "
             f"WHERE tenant = '{_quote(v['tenant'])}' AND view_name = '{_quote(v['view_name'])}'"
         )
     return listing
 
 
+RUNS_DATABASE = "doclayers_runs"
+
+
+def register_dataset(spark: SparkSession, dataset: str) -> str:
+    """Register a written dataset as an external catalog table, once per path.
+
+    Views then read through the catalog table, whose file listing is resolved
+    once instead of once per view.
+    """
+    name = "ds_" + hashlib.sha1(dataset.encode()).hexdigest()[:16]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{RUNS_DATABASE}`")
+    qualified = f"`{RUNS_DATABASE}`.`{name}`"
+    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{_quote(dataset)}'")
+    # The catalog tracks partitions: register the written ones in one listing.
+    spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+    return qualified
+
+
 def _quote(s: str) -> str:
     return s.replace("\\", "\\\\").replace("'", "\\'")
