@@ -40,6 +40,7 @@ def class_rows(loaded: DataFrame, class_columns: DataFrame, names: list[str]) ->
     The folded document is parsed once against a struct of every model column
     (all strings: strings as themselves, other JSON as text; of keys equal
     after folding the later wins) and masked to the class's declared columns.
+    The row id ``_id`` is the document's key in its database.
     """
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
     parsed = F.from_json(fold_ascii(F.col("raw")), schema)
@@ -54,7 +55,9 @@ def class_rows(loaded: DataFrame, class_columns: DataFrame, names: list[str]) ->
         "tenant",
         "database",
         "table_name",
-        F.coalesce(F.col("_doc").getField("_id"), fold_ascii(F.col("doc_id"))).alias("_id"),
+        # The store key: equal to the body's _id for every document the store
+        # wrote itself, and unique even when a copy repeats another's body.
+        fold_ascii(F.col("doc_id")).alias("_id"),
         "doc_id",
         "columns",
         *cols,

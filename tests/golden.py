@@ -103,12 +103,16 @@ def documents():
 def write_inputs(spark, folder):
     ts = datetime(2026, 5, 1)
     raws = documents()
-    couch = [
-        (f"doc{i:02d}", "demo_db", "1-a", i + 1, False, ts, raw) for i, raw in enumerate(raws)
-    ]
+    def key(i, raw):
+        try:
+            return json.loads(raw)["_id"]
+        except ValueError:
+            return f"broken{i}"
+
+    couch = [(key(i, raw), "demo_db", "1-a", i + 1, False, ts, raw) for i, raw in enumerate(raws)]
     # A newer revision that deletes one document, an older copy arriving late,
     # and a row delivered twice.
-    couch.append(("doc00", "demo_db", "2-b", 200, False, datetime(2026, 4, 1), doc("se1", "SystemeEndiguement", designation="SE1")))
+    couch.append(("se1", "demo_db", "2-b", 200, False, datetime(2026, 4, 1), doc("se1", "SystemeEndiguement", designation="SE1")))
     couch.append(("gone", "demo_db", "1-a", 300, False, ts, doc("gone", "Desordre", designation="old")))
     couch.append(("gone", "demo_db", "2-c", 301, True, ts, '{"_id": "gone", "_rev": "2-c", "_deleted": true}'))
     couch.append(couch[0])

@@ -27,7 +27,7 @@ def test_current_documents_drop_tombstones_and_copies(spark, base):
     ids = [r["doc_id"] for r in cur.collect()]
     assert "gone" not in ids
     assert len(ids) == len(set(ids))
-    assert cur.filter(F.col("doc_id") == "doc00").first()["rev"] == "2-b"
+    assert cur.filter(F.col("doc_id") == "se1").first()["rev"] == "2-b"
 
 
 def test_document_status(spark, base):
