@@ -81,36 +81,45 @@ def child_profiles(elements: DataFrame) -> DataFrame:
     )
 
 
-def grandchild_elements(children: DataFrame, profiles1: DataFrame) -> DataFrame:
-    """Object elements of level-1 keys profiled 'nested'."""
+def grandchild_elements(elements: DataFrame, profiles1: DataFrame) -> DataFrame:
+    """Object elements of level-1 keys profiled 'nested', read from child elements.
+
+    Works on the unnumbered child elements: a child's place in its view is
+    (parent _id, position), the same order its gid follows.
+    """
     nested = profiles1.filter(F.col("role") == "nested").select(
         "tenant", F.col("object_name").alias("view_name"), F.col("column_name").alias("key")
     )
-    src = children.join(F.broadcast(nested), ["tenant", "view_name"]).select(
+    kids = elements.select(
+        "tenant", "table_name", "view_name", F.col("_id").alias("parent_doc"),
+        F.col("position").alias("parent_position"),
+        entries_to_map(F.col("entries"), drop_null=False).alias("m"),
+    )
+    # Profiles are metadata: tenants x child views x keys.
+    src = kids.join(F.broadcast(nested), ["tenant", "view_name"]).select(
         "tenant",
         "table_name",
         F.col("view_name").alias("parent_view"),
         "key",
         F.concat(F.col("view_name"), F.col("key")).alias("view_name"),
-        F.col("gid").cast("long").alias("parent_gid"),
-        F.col("element").getItem("id").alias("parent_id"),
-        F.try_element_at(F.col("element"), F.col("key")).alias("value"),
+        "parent_doc",
+        "parent_position",
+        F.try_element_at(F.col("m"), F.lit("id")).alias("parent_id"),
+        F.try_element_at(F.col("m"), F.col("key")).alias("value"),
     )
-    return src.select(
-        "tenant", "table_name", "parent_view", "key", "view_name", "parent_gid", "parent_id",
-        F.explode(object_elements(F.col("value"))).alias("e"),
-    ).select(
-        "tenant", "table_name", "parent_view", "key", "view_name", "parent_gid", "parent_id",
-        F.col("e.position").alias("position"), F.col("e.entries").alias("entries"),
+    cols = ["tenant", "table_name", "parent_view", "key", "view_name", "parent_doc", "parent_position", "parent_id"]
+    return src.select(*cols, F.explode(object_elements(F.col("value"))).alias("e")).select(
+        *cols, F.col("e.position").alias("position"), F.col("e.entries").alias("entries"),
     )
 
 
 def grandchild_rows(gelements: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     rows = gelements.select(
-        "tenant", "table_name", "parent_view", "key", "view_name", "parent_gid", "parent_id", "position",
+        "tenant", "table_name", "parent_view", "key", "view_name", "parent_doc", "parent_position", "parent_id", "position",
         entries_to_map(F.col("entries"), drop_keys=("_id", *settings.technical_columns)).alias("element"),
     )
-    return dense_number(rows, ["tenant", "view_name"], [F.col("parent_gid"), F.col("position")], "gid")
+    order = [F.col("parent_doc"), F.col("parent_position"), F.col("position")]
+    return dense_number(rows, ["tenant", "view_name"], order, "gid")
 
 
 def child_lookup_bindings(keys0: DataFrame, profiles1: DataFrame, mapping: DataFrame) -> DataFrame:

@@ -149,15 +149,17 @@ def build_child_tables(r: Refresh) -> DataFrame:
 
 
 def relation_graph(r: Refresh) -> DataFrame:
-    layers = r.layer_rows.select("tenant", "view_name", F.col("table_name").alias("grp")).distinct()
-    children = r.children.select("tenant", "view_name", F.col("table_name").alias("grp")).distinct()
-    grand = r.grandchildren.select("tenant", "view_name", F.col("parent_view").alias("parent")).distinct()
+    layers = r.layer_views.select("tenant", "view_name", F.col("table_name").alias("grp"))
+    children = r.elements.select("tenant", "view_name", F.col("table_name").alias("grp")).distinct()
+    grand = r.profiles1.filter(F.col("role") == "nested").select(
+        "tenant", F.concat(F.col("object_name"), F.col("column_name")).alias("view_name"), F.col("object_name").alias("parent")
+    )
     return relations.edges(layers, children, grand)
 
 
 def layer_view_columns(r: Refresh) -> DataFrame:
     """(tenant, view_name, table_name, column_name, ordinal) of every layer."""
-    lv = r.layer_rows.select("tenant", "view_name", "table_name").distinct()
+    lv = r.layer_views
     attrs = r.layer_cols.select("tenant", "table_name", F.col("output_name").alias("c"))
     own = lv.select("tenant", "table_name").distinct().withColumn("c", F.lit("designation"))
     sorted_cols = attrs.unionByName(own).distinct().groupBy("tenant", "table_name").agg(
@@ -177,7 +179,7 @@ def child_view_keys(r: Refresh) -> DataFrame:
     """(tenant, view_name, table_name, key) of child views, bound keys renamed."""
     keys = r.profiles1.select("tenant", F.col("object_name").alias("view_name"), F.col("column_name").alias("key"))
     bound = r.child_bindings.select("tenant", "view_name", "key").distinct().withColumn("_b", F.lit(True))
-    views = r.children.select("tenant", "view_name", "table_name").distinct()
+    views = r.elements.select("tenant", "view_name", "table_name").distinct()
     k = keys.join(bound, ["tenant", "view_name", "key"], "left").select(
         "tenant", "view_name", F.when(F.col("_b").isNotNull(), strip_last(F.col("key"), 2)).otherwise(F.col("key")).alias("key")
     ).distinct()
@@ -185,8 +187,12 @@ def child_view_keys(r: Refresh) -> DataFrame:
 
 
 def grandchild_view_keys(r: Refresh) -> DataFrame:
-    views = r.grandchildren.select("tenant", "view_name", "table_name", "parent_view").distinct()
-    keys = r.grandchildren.select("tenant", "view_name", F.explode(F.map_keys("element")).alias("key")).distinct()
+    banned = ["_id", *r.settings.technical_columns]
+    g = r.gelements
+    views = g.select("tenant", "view_name", "table_name", "parent_view").distinct()
+    keys = g.select("tenant", "view_name", F.explode("entries").alias("e")).filter(
+        F.col("e.value").isNotNull() & ~F.col("e.key").isin(*banned)
+    ).select("tenant", "view_name", F.col("e.key").alias("key")).distinct()
     return views.join(keys, ["tenant", "view_name"], "left")
 
 
@@ -279,7 +285,9 @@ def view_name_conflicts(r: Refresh) -> DataFrame:
     )
     dec_conf = dec_layer.unionByName(dec_child).withColumn("conflict", F.lit("decoded_column"))
     reserved1 = keys1.filter(F.col("name").isin("gid", "position")).select("tenant", F.col("view").alias("object_name"), "name")
-    gk = r.grandchildren.select("tenant", "view_name", "parent_view", F.explode(F.map_keys("element")).alias("name")).distinct()
+    gk = grandchild_view_keys(r).select("tenant", "view_name", "parent_view", F.col("key").alias("name")).filter(
+        F.col("name").isNotNull()
+    )
     reserved2 = gk.filter(
         F.col("name").isin("gid", "position") | (F.col("name") == F.concat(F.lit("id"), F.col("parent_view")))
     ).select("tenant", F.col("view_name").alias("object_name"), "name")

@@ -121,11 +121,11 @@ class Refresh:
 
     @cached_property
     def elements(self) -> DataFrame:
-        return nested.child_elements(nested.nested_values(self.long, self.profiles0))
+        return self._stage(nested.child_elements(nested.nested_values(self.long, self.profiles0)))
 
     @cached_property
     def children(self) -> DataFrame:
-        return self._stage(nested.child_rows(self.elements))
+        return nested.child_rows(self.elements)
 
     @cached_property
     def profiles1(self) -> DataFrame:
@@ -133,7 +133,7 @@ class Refresh:
 
     @cached_property
     def gelements(self) -> DataFrame:
-        return nested.grandchild_elements(self.children, self.profiles1)
+        return nested.grandchild_elements(self.elements, self.profiles1)
 
     @cached_property
     def grandchildren(self) -> DataFrame:
@@ -179,6 +179,11 @@ class Refresh:
         """Layer rows numbered within their view."""
         return layers.number_layers(self.layer_rows)
 
+    @cached_property
+    def layer_views(self) -> DataFrame:
+        """(tenant, table_name, view_name) of non-empty layers, without decoding."""
+        return layers.layer_views(self.measured, enrich.section_chain(self.rows), self.profiles0)
+
     @cached_property
     def layer_rows(self) -> DataFrame:
         """Layer rows with decoded attributes, not yet numbered."""
