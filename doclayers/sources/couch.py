@@ -77,8 +77,18 @@ def document_headers(current: DataFrame) -> DataFrame:
 
 
 def export_quality(couch_docs: DataFrame) -> DataFrame:
-    """Per database: repeats, revisions, late arrivals, deletions, bad JSON."""
-    rows = couch_docs.groupBy(*couch_docs.columns).agg(F.count(F.lit(1)).alias("copies"))
+    """Per database: repeats, revisions, late arrivals, deletions, bad JSON.
+
+    The document text only enters as a SHA-256 digest (to recognise identical
+    rows) and an is-object flag, so the shuffles move a few short columns
+    instead of whole documents.
+    """
+    slim = couch_docs.select(
+        "database", "doc_id", "rev", "seq", "deleted", "exported_at",
+        F.sha2(F.col("raw"), 256).alias("digest"),
+        F.json_object_keys(F.col("raw")).isNotNull().alias("is_object"),
+    )
+    rows = slim.groupBy(*slim.columns).agg(F.count(F.lit(1)).alias("copies"))
     gen = revision_generation(F.col("rev"))
     # A distinct row arrives late when a row of the same document exported
     # strictly earlier has a higher generation.
@@ -89,40 +99,26 @@ def export_quality(couch_docs: DataFrame) -> DataFrame:
         "exported_at",
         F.max("g").over(_doc_window().orderBy("exported_at").rowsBetween(Window.unboundedPreceding, -1)).alias("earlier_gen"),
     )
-    flagged = (
-        rows.join(earlier_max, ["database", "doc_id", "exported_at"])
-        .select(
-            "database",
-            "doc_id",
-            "rev",
-            "copies",
-            F.coalesce(gen < F.col("earlier_gen"), F.lit(False)).alias("late"),
-        )
+    flagged = rows.join(earlier_max, ["database", "doc_id", "exported_at"]).select(
+        "database", "doc_id", "rev", "copies", "seq", "deleted", "digest", "is_object",
+        F.coalesce(gen < F.col("earlier_gen"), F.lit(False)).alias("late"),
     )
+    rank = F.struct(gen.alias("gen"), "rev", "seq", "deleted", "digest", "is_object")
     per_doc = flagged.groupBy("database", "doc_id").agg(
         F.sum("copies").alias("n_rows"),
         F.sum(F.col("copies") - 1).alias("n_repeated"),
         F.count_distinct("rev").alias("n_revs"),
         F.sum(F.col("late").cast("long")).alias("n_late"),
+        F.max(rank).alias("w"),
     )
-    winners = winning_revisions(couch_docs).select(
-        "database",
-        "doc_id",
-        F.col("deleted").cast("long").alias("del"),
-        (~F.col("deleted") & F.json_object_keys(F.col("raw")).isNull()).cast("long").alias("bad"),
-    )
-    return (
-        per_doc.join(winners, ["database", "doc_id"])
-        .groupBy("database")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.sum("n_repeated").alias("n_repeated"),
-            F.count(F.lit(1)).alias("n_docs"),
-            F.sum((F.col("n_revs") > 1).cast("long")).alias("n_multi_revision"),
-            F.sum("n_late").alias("n_late"),
-            F.sum("del").alias("n_deleted"),
-            F.sum("bad").alias("n_bad_json"),
-        )
+    return per_doc.groupBy("database").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n_repeated").alias("n_repeated"),
+        F.count(F.lit(1)).alias("n_docs"),
+        F.sum((F.col("n_revs") > 1).cast("long")).alias("n_multi_revision"),
+        F.sum("n_late").alias("n_late"),
+        F.sum(F.col("w.deleted").cast("long")).alias("n_deleted"),
+        F.sum((~F.col("w.deleted") & ~F.col("w.is_object")).cast("long")).alias("n_bad_json"),
     )
 
 
