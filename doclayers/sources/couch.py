@@ -30,17 +30,16 @@ def revision_rank(df: DataFrame):
 def winning_revisions(couch_docs: DataFrame) -> DataFrame:
     """One row per (database, doc_id) with its winning revision, tombstones kept.
 
-    A single hash aggregation on the document key: revisions of a document are
-    few, so there is no hot key, and ``max`` combines partially before the
-    shuffle, which also drops rows delivered twice.
+    One shuffle on the document key and one sort by revision rank within it;
+    a document has few revisions, so there is no hot key, and no map-side
+    sort of whole documents is needed (partial aggregation would hardly
+    combine anything).
     """
-    w = couch_docs.groupBy(*KEY).agg(F.max(revision_rank(couch_docs)).alias("w"))
-    return w.select(
-        *KEY,
-        F.col("w.rev").alias("rev"),
-        F.col("w.seq").alias("seq"),
-        F.col("w.deleted").alias("deleted"),
-        F.col("w.raw").alias("raw"),
+    w = Window.partitionBy(*KEY).orderBy(revision_rank(couch_docs).desc())
+    return (
+        couch_docs.select(*KEY, "rev", "seq", "deleted", "raw", F.row_number().over(w).alias("_rn"))
+        .filter(F.col("_rn") == 1)
+        .drop("_rn")
     )
 
 
