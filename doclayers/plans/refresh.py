@@ -61,7 +61,9 @@ class Refresh:
     @cached_property
     def routed(self) -> DataFrame:
         tables = self.class_columns.select("table_name")
-        return docs.with_routing(self.headers, tables, self.settings)
+        # Class rows, rejects and status counts all read the routed documents;
+        # staging them once keeps the winner shuffle of document text single.
+        return self._stage(docs.with_routing(self.headers, tables, self.settings))
 
     @cached_property
     def pairs(self) -> DataFrame:
