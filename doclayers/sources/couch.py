@@ -168,3 +168,28 @@ SELECT p.database, sum(n_rows)::BIGINT AS n_rows, sum(n_repeated)::BIGINT AS n_r
 FROM per_doc p JOIN w ON p.database = w.database AND p.doc_id = w.doc_id AND w.rn = 1
 GROUP BY p.database
 """
+
+# Reference SQL (DuckDB) for read_documents: id and class discriminator of
+# every current document, NULL where the text is not a JSON object.
+READ_DOCUMENTS_SQL = (
+    "WITH cur AS (" + CURRENT_DOCUMENTS_SQL + "), j AS ("
+    " SELECT database, doc_id, raw,"
+    " CASE WHEN json_valid(raw) THEN json_type(raw) = 'OBJECT' ELSE false END AS is_object FROM cur)"
+    " SELECT database, doc_id, is_object,"
+    " CASE WHEN is_object AND json_type(raw, '$.\"@class\"') = 'VARCHAR'"
+    "      THEN json_extract_string(raw, '$.\"@class\"') END AS class_fqn,"
+    " CASE WHEN is_object AND json_type(raw, '$._id') = 'VARCHAR' THEN json_extract_string(raw, '$._id')"
+    "      WHEN is_object AND json_type(raw, '$._id') NOT IN ('NULL') THEN CAST(json_extract(raw, '$._id') AS VARCHAR)"
+    " END AS body_id FROM j"
+)
+
+# Reference SQL (DuckDB) for typed_documents.
+TYPED_DOCUMENTS_SQL = (
+    "SELECT database, doc_id, class_fqn FROM (" + READ_DOCUMENTS_SQL + ") WHERE length(class_fqn) > 0"
+)
+
+# Reference SQL (DuckDB) for folded_documents: A-Z lowered, nothing else changed.
+FOLDED_DOCUMENTS_SQL = (
+    "SELECT database, doc_id, translate(raw, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS folded"
+    " FROM (" + CURRENT_DOCUMENTS_SQL + ")"
+)
