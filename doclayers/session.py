@@ -21,13 +21,3 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
         sc.setCheckpointDir(conf)
         return sc.getCheckpointDir()
     return None
-
-
-def require_checkpoint_dir(spark: SparkSession) -> str:
-    d = checkpoint_dir(spark)
-    if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: the refresh materialises shared stages "
-            "there and needs a folder every executor can reach"
-        )
-    return d
