@@ -178,3 +178,33 @@ def test_nightly_refresh_twice(spark, base):
     assert got[("demo", "vanished")] == ("table", 0)
     assert got[("demo", "v_desordreobservationsphotos")] == ("grandchild", 2)
     assert spark.table("digue_demo_obj.v_desordre_m").count() == 2
+
+
+def test_observation_urgency_counts(spark, base):
+    got = rows(q.observation_urgency_counts(spark, base), "table_name", "urgence", "n_observations", "n_with_photos")
+    assert got == norm([("desordre", "Haute", 1, 1), ("desordre", None, 2, 0)])
+
+
+def test_layer_measures_by_system(spark, base):
+    got = {
+        (r["system_id"], r["kind"]): (r["system_designation"], r["n_objects"], r["total_length"], r["total_area"])
+        for r in q.layer_measures_by_system(spark, base).filter(F.col("tenant") == "demo").collect()
+    }
+    assert got[("se1", "linestring")][:2] == ("se1", 2)
+    assert got[("se1", "linestring")][2] == pytest.approx(16.0)
+    assert got[("se1", "point")][1] == 2
+    assert got[("se1", "multipolygon")][1] == 2 and got[("se1", "multipolygon")][3] == pytest.approx(102.0)
+    assert got[("se2", "linestring")][0] is None
+    assert got[("se2", "linestring")][2] == pytest.approx(5.0)
+
+
+def test_section_object_counts(spark, base):
+    got = {
+        (r["linearid"], r["kind"]): (r["n_objects"], r["total_length"], r["total_area"])
+        for r in q.section_object_counts(spark, base).collect()
+    }
+    assert got[("t1", "linestring")][0] == 2 and got[("t1", "linestring")][1] == pytest.approx(16.0)
+    assert got[("t1", "point")][0] == 2
+    assert got[("t1", "multipolygon")][2] == pytest.approx(102.0)
+    assert got[("t2", "linestring")][1] == pytest.approx(2 * 50 ** 0.5)
+    assert got[("t9", "linestring")] == (1, pytest.approx(1.0), 0.0)
