@@ -2,10 +2,10 @@
 
 ``row_number()`` over a window partitioned only by the group sends a whole
 group to one task; one view may hold a large share of all rows. Instead the
-rows are range-partitioned on (group, order), numbered locally inside each
-range partition, and shifted by the counts of the same group in earlier
-partitions. Only a (partition, group) count table, a few rows per partition,
-is aggregated and joined back.
+rows are range-partitioned on (group, order) and numbered inside each range.
+The ranges are then written down: every row carries the number of its range as
+a value. The counts per range, and the rows they shift, read that one table, so
+they can't disagree about where a range ends.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from doclayers.staging import stage
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -26,29 +28,32 @@ def dense_number(
     """Adds ``name`` numbering the rows of each group 1..n in ``order``.
 
     ``order`` must be a total order within the group for the numbers to be
-    reproducible.
+    reproducible. NULL is a group of its own. Without ``group`` all rows are
+    numbered together.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = df.select("*", *[o.alias(f"_o{i}") for i, o in enumerate(order)])
     sort_cols = [F.col(g) for g in group] + [F.col(f"_o{i}") for i in range(len(order))]
-    ranged = keyed.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
     mid = F.monotonically_increasing_id()
-    marked = ranged.select(
-        "*",
-        F.shiftright(mid, _LOCAL_BITS).alias("_part"),
-        mid.bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("_local"),
-    )
-    counts = marked.groupBy("_part", *group).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first")
+    ranged = stage(
+        keyed.repartitionByRange(n, *sort_cols)
+        .sortWithinPartitions(*sort_cols)
+        .select(
+            *df.columns,
+            F.shiftright(mid, _LOCAL_BITS).alias("_part"),
+            mid.bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("_local"),
+        ),
+        "ranges",
     )
-    w = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = ranged.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"))
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # A range holds contiguous runs of groups: there are at most (ranges + groups) offsets.
     offsets = counts.select(
-        "_part", *group, "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset")
-    )
-    # At most (partitions + groups) rows: range partitions hold contiguous
-    # runs of groups, so the offsets are broadcast and the data never moves again.
-    out = marked.join(F.broadcast(offsets), ["_part", *group]).withColumn(
-        name, (F.col("_offset") + F.col("_local") - F.col("_first") + 1).cast("long")
+        F.col("_part").alias("_range"),
+        *[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)],
+        (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"),
     )
-    return out.drop("_part", "_local", "_first", "_offset", *[f"_o{i}" for i in range(len(order))])
+    same = F.col("_part") == F.col("_range")
+    for i, g in enumerate(group):
+        same &= F.col(g).eqNullSafe(F.col(f"_g{i}"))
+    return ranged.join(offsets, same).select(*df.columns, (F.col("_shift") + F.col("_local")).cast("long").alias(name))
