@@ -6,6 +6,8 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from doclayers.session import checkpoint_dir
 
@@ -34,3 +36,13 @@ def stage(df: DataFrame, name: str = "stage") -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(ids: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+    """A stored table of numbers, marked for broadcast if its row count allows it.
+
+    Two million rows take some tens of megabytes on each executor. Longer
+    tables, and those with values of unknown length, are left to the planner.
+    """
+    fixed = all(isinstance(f.dataType, T.NumericType) for f in ids.schema)
+    return F.broadcast(ids) if fixed and ids.count() <= max_rows else ids
