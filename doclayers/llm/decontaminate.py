@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from doclayers.staging import stage
+from doclayers.staging import broadcast_if_small, stage
 from doclayers.llm.words import shingle_rows
 
 
@@ -59,7 +59,7 @@ def find_items(
         .distinct(),
         "candidates",
     )
-    hit = candidates.select(F.col("doc").alias("_doc"), F.col("item").alias("_item"))
+    hit = broadcast_if_small(stage(candidates.select(F.col("doc").alias("_doc")).distinct(), "near"))
     near = own.join(hit, F.col("doc").eqNullSafe(F.col("_doc")), "left_semi")
     found = (
         shingle_rows(near, ["doc"], "text", n)
@@ -79,4 +79,5 @@ def find_items(
 def drop_contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
     """The documents that hold no item, with all their columns."""
     hit = find_items(docs, items, doc_id=doc_id, **options).select(F.col(doc_id).alias("_hit")).distinct()
+    hit = broadcast_if_small(stage(hit, "hit"))
     return docs.join(hit, F.col(doc_id).eqNullSafe(F.col("_hit")), "left_anti")

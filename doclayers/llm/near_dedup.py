@@ -11,8 +11,9 @@ form components. The steps:
 3. In every band's bucket the members are held against one hub. Signatures sort
    out chance meetings, then full shingle sets confirm. Buckets of thousands of
    copies fall together here with one link for each.
-4. What still lies in different components of one bucket is compared with
-   everything else in it, in blocks of bounded size, so no link is lost.
+4. Members of one bucket that are still in different components are held
+   against further hubs, then against everything else in the bucket, in blocks of
+   bounded size, so no link is lost.
 5. Components are found by alternating large-star and small-star.
 """
 
@@ -28,11 +29,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from doclayers.llm.components import connected_components
-from doclayers.staging import stage
+from doclayers.staging import broadcast_if_small, stage
 
 BANDS, ROWS = 32, 4
 MINIMA = BANDS * ROWS
 BLOCK = 512
+#: Rounds in which the members of mixed buckets meet more hubs, and hubs per bucket and round.
+HUB_ROUNDS, HUBS = 2, 4
 #: Share of equal one-byte minima below which a pair can't be similar: four standard deviations under 0.75.
 MIN_SIGNATURE = 0.6
 
@@ -185,7 +188,8 @@ def _compare_blocks(batches):
 
 def _confirm(pairs: DataFrame, docs: DataFrame, n: int, threshold: float) -> DataFrame:
     """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.col("a").alias("_id")).unionByName(pairs.select(F.col("b").alias("_id"))).distinct()
+    ends = pairs.select(F.col("a").alias("_id")).unionByName(pairs.select(F.col("b").alias("_id")))
+    wanted = broadcast_if_small(stage(ends.distinct(), "wanted"))
     id_type = docs.schema["id"].dataType
     schema = T.StructType([T.StructField("id", id_type), T.StructField("shingles", T.ArrayType(T.LongType()))])
     sets = stage(docs.join(wanted, F.col("id") == F.col("_id"), "left_semi").mapInArrow(_sets(n), schema), "sets")
@@ -199,6 +203,57 @@ def _confirm(pairs: DataFrame, docs: DataFrame, n: int, threshold: float) -> Dat
     )
 
 
+def _pair_schema(id_type: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField("a", id_type), T.StructField("b", id_type)])
+
+
+def _alike_pairs(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` that their signatures don't rule out."""
+    return stage(
+        pairs.join(signatures.select(F.col("id").alias("a"), F.col("signature").alias("_x")), "a")
+        .join(signatures.select(F.col("id").alias("b"), F.col("signature").alias("_y")), "b")
+        .select("a", "b", "_x", "_y")
+        .mapInArrow(_keep_alike, _pair_schema(pairs.schema["a"].dataType)),
+        "alike",
+    )
+
+
+def _mixed_buckets(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``(band, id, size, component)`` of the buckets whose members lie in several components."""
+    grouped = connected_components(links, "a", "b")
+    placed = members.join(grouped, F.col("id") == F.col("node"), "left").select(
+        "band", "id", "size", F.coalesce("component", "id").alias("component")
+    )
+    spread = placed.groupBy("band").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
+    return stage(placed.join(spread.where("_low < _high").select("band"), "band"), "mixed")
+
+
+def _hub_pairs(mixed: DataFrame, turn: int) -> DataFrame:
+    """Each member with a few hubs of other components, chosen anew in each turn."""
+    chosen = [F.min(F.struct(F.xxhash64("id", F.lit(turn * HUBS + k)), "id", "component")) for k in range(HUBS)]
+    hubs = mixed.groupBy("band").agg(F.array(*chosen).alias("hubs"))
+    met = mixed.join(hubs, "band").select("id", "component", F.explode("hubs").alias("hub"))
+    ends = [F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")]
+    return met.where(F.col("component") != F.col("hub.component")).select(*ends).distinct()
+
+
+def _block_pairs(mixed: DataFrame) -> DataFrame:
+    """All alike pairs ``(a, b)`` of different components within a bucket."""
+    blocks = F.ceil(F.col("size") / BLOCK)
+    dealt = (
+        mixed.select("band", "id", "component", "signature", F.pmod(F.xxhash64("id"), blocks).alias("block"), blocks.alias("blocks"))
+        .select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+        .select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id", "component", "signature")
+    )
+    return (
+        dealt.repartition("band", "low", "high")
+        .sortWithinPartitions("band", "low", "high", "block")
+        .mapInArrow(_compare_blocks, _pair_schema(mixed.schema["id"].dataType))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct()
+    )
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n: int = 5, threshold: float = 0.75) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every document.
 
@@ -235,38 +290,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     )
 
     met = members.where(F.col("id") != F.col("hub")).select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-    pair_schema = T.StructType([T.StructField("a", id_type), T.StructField("b", id_type)])
-    alike = stage(
-        met.join(signatures.select(F.col("id").alias("a"), F.col("signature").alias("_x")), "a")
-        .join(signatures.select(F.col("id").alias("b"), F.col("signature").alias("_y")), "b")
-        .select("a", "b", "_x", "_y")
-        .mapInArrow(_keep_alike, pair_schema),
-        "alike",
-    )
-    by_hub = _confirm(alike, own, n, threshold)
-    grouped = connected_components(by_hub, "a", "b")
-
-    placed = members.join(grouped, F.col("id") == F.col("node"), "left").select(
-        "band", "id", "size", F.coalesce("component", "id").alias("component")
-    )
-    mixed = placed.groupBy("band").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low < _high")
-    apart = stage(placed.join(mixed.select("band"), "band").join(signatures, "id"), "apart")
-    blocks = F.ceil(F.col("size") / BLOCK)
-    block = F.pmod(F.xxhash64("id"), blocks)
-    dealt = (
-        apart.select("band", "id", "component", "signature", block.cast("long").alias("block"), blocks.alias("blocks"))
-        .select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
-        .select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id", "component", "signature")
-    )
-    compared = (
-        dealt.repartition("band", "low", "high")
-        .sortWithinPartitions("band", "low", "high", "block")
-        .mapInArrow(_compare_blocks, pair_schema)
-    )
-    # Hubs have been compared with their members already.
-    fresh = stage(compared.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(alike, ["a", "b"], "left_anti"), "fresh")
-    across = _confirm(fresh, own, n, threshold)
-    final = stage(connected_components(by_hub.unionByName(across), "a", "b"), "components")
+    links = _confirm(_alike_pairs(met, signatures), own, n, threshold)
+    for turn in range(HUB_ROUNDS):
+        met = _hub_pairs(_mixed_buckets(members, links), turn)
+        links = links.unionByName(_confirm(_alike_pairs(met, signatures), own, n, threshold))
+    rest = _block_pairs(_mixed_buckets(members, links).join(signatures, "id"))
+    links = links.unionByName(_confirm(stage(rest, "rest"), own, n, threshold))
+    final = stage(connected_components(links, "a", "b"), "components")
 
     located = classes.join(final, F.col("first") == F.col("node"), "left").select(
         "set_key", F.coalesce("component", "first").alias("component")
@@ -281,4 +311,5 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
     """One document of each component, with all its columns."""
     gone = near_duplicates(docs, doc_id=doc_id, **options).where(~F.col("kept")).select(F.col(doc_id).alias("_gone"))
+    gone = broadcast_if_small(stage(gone.distinct(), "gone"))
     return docs.join(gone, F.col(doc_id) == F.col("_gone"), "left_anti")
