@@ -35,8 +35,18 @@ def object_entries(text: Column) -> Column:
     return F.when(parsed.isNull(), None).otherwise(dedupe_entries(F.map_entries(parsed)))
 
 
+def _opens_with(text: Column, bracket: str) -> Column:
+    return F.btrim(text, F.lit(" \t\n\r")).startswith(bracket)
+
+
+def is_object(text: Column) -> Column:
+    """Whether the whole text is one JSON object, with nothing after it and no single quotes."""
+    closed = F.from_json(F.concat(F.lit('{"object":'), text, F.lit(',"closed":1}')), "closed int", {"allowSingleQuotes": "false"})
+    return F.coalesce(_opens_with(text, "{") & (closed["closed"] == 1), F.lit(False))
+
+
 def _looks_like_object(text: Column) -> Column:
-    return F.ltrim(text).startswith("{") & F.from_json(text, "map<string,string>").isNotNull()
+    return _opens_with(text, "{") & F.from_json(text, "map<string,string>").isNotNull()
 
 
 def array_elements(value: Column) -> Column:
@@ -82,7 +92,7 @@ def is_nested_value(value: Column) -> Column:
     """
     elems = array_elements(value)
     return F.when(
-        F.ltrim(value).startswith("["),
+        _opens_with(value, "["),
         F.coalesce(
             (F.size(elems) > 0) & F.forall(elems, lambda e: e["is_object"]), F.lit(False)
         ),

@@ -11,6 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from doclayers.functions.bind import let
+
 VERTEX = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
 GEOM = T.ArrayType(T.ArrayType(T.ArrayType(VERTEX)))
 GEOM_DDL = "array<array<array<struct<x:double,y:double>>>>"
@@ -19,67 +21,46 @@ KINDS = ("point", "linestring", "multilinestring", "polygon", "multipolygon")
 LINE_TYPES = ("linestring", "multilinestring")
 POLYGON_TYPES = ("polygon", "multipolygon")
 
+_SPACES = " \t\n\x0b\f\r"
 _NUM = r"[-+]?(?:\d+\.?\d*|\.\d+)(?:e[-+]?\d+)?"
-_XY = rf"{_NUM}\s+{_NUM}"
-_XYZ = rf"{_NUM}\s+{_NUM}\s+{_NUM}"
-_XY_OR_Z = rf"{_NUM}\s+{_NUM}(?:\s+{_NUM})?"
-
-
-def _seq(item: str) -> str:
-    return rf"\(\s*{item}(?:\s*,\s*{item})*\s*\)"
-
-
-def _bodies(coord: str) -> dict[str, str]:
-    return {
-        "point": rf"\(\s*{coord}\s*\)",
-        "linestring": _seq(coord),
-        "multilinestring": _seq(_seq(coord)),
-        "polygon": _seq(_seq(coord)),
-        "multipolygon": _seq(_seq(_seq(coord))),
-    }
+_HEAD = r"^(point|linestring|multilinestring|polygon|multipolygon)(\s+z(?=[\s(]))?(?=[\s(])\s*"
 
 
-_HEAD = r"^\s*(point|linestring|multilinestring|polygon|multipolygon)\s*(z\b)?\s*(.*?)\s*$"
+def _vertex(text: Column, has_z: Column) -> Column:
+    """One vertex of two or three numbers, three after ``z``; NULL for anything else."""
+    numbers = F.when(has_z, text.rlike(rf"^{_NUM}\s+{_NUM}\s+{_NUM}$")).otherwise(text.rlike(rf"^{_NUM}\s+{_NUM}(?:\s+{_NUM})?$"))
+    xy = F.split(text, r"\s+", 3)
+    return F.when(numbers, F.struct(F.get(xy, 0).try_cast("double").alias("x"), F.get(xy, 1).try_cast("double").alias("y")))
 
 
-def _valid_body(kind: Column, has_z: Column, body: Column) -> Column:
-    with_z, without_z = _bodies(_XYZ), _bodies(_XY_OR_Z)
-    test = F.lit(False)
-    for k in KINDS:
-        test = F.when(
-            kind == k,
-            F.when(has_z, body.rlike(f"^{with_z[k]}$")).otherwise(body.rlike(f"^{without_z[k]}$")),
-        ).otherwise(test)
-    return test
-
-
-def _vertex(text: Column) -> Column:
-    xy = F.split(F.trim(text), r"\s+")
-    return F.struct(
-        F.get(xy, 0).try_cast("double").alias("x"), F.get(xy, 1).try_cast("double").alias("y")
-    )
-
+def _parse_body(kind: Column, has_z: Column, body: Column) -> Column:
+    """Parts, rings and vertices of a body; NULL where its brackets are wrong.
 
-def _parse_body(kind: Column, body: Column) -> Column:
-    n = F.regexp_replace(F.regexp_replace(body, r"\s*([(),])\s*", "$1"), r"\s+", " ")
-    deep = (
-        F.when(kind.isin("point", "linestring"), F.concat(F.lit("(("), n, F.lit("))")))
-        .when(kind == "multilinestring", F.concat(F.lit("("), F.regexp_replace(n, r"\),\(", ")),(("), F.lit(")")))
-        .when(kind == "polygon", F.concat(F.lit("("), n, F.lit(")")))
-        .otherwise(n)
-    )
-    inner = F.substring(deep, F.lit(4), F.length(deep) - 6)
-    return F.transform(
-        F.split(inner, r"\)\),\(\("),
-        lambda part: F.transform(
-            F.split(part, r"\),\("),
-            lambda ring: F.transform(F.split(ring, ","), _vertex),
-        ),
+    The body is rewritten as nested JSON arrays of vertex texts, so that the JSON
+    parser checks the structure and no pattern has to span all vertices.
+    """
+    tight = F.regexp_replace(body, r"\s*([(),])\s*", "$1")
+    arrays = F.translate(F.regexp_replace(tight, r"[^(),]+", '"$0"'), "()", "[]")
+    # Inside an object, so that nothing may follow the outermost array.
+    text = F.when(body.rlike(r"^[-+.0-9e\s(),]*$"), F.concat(F.lit('{"g":'), arrays, F.lit("}")))
+
+    def read(shape: str) -> Column:
+        return F.from_json(text, f"struct<g:{shape}>")["g"]
+
+    def ring(texts: Column) -> Column:
+        return F.transform(texts, lambda v: _vertex(v, has_z))
+
+    flat, lines, parts = "array<string>", "array<array<string>>", "array<array<array<string>>>"
+    return (
+        F.when(kind.isin("point", "linestring"), F.array(F.array(ring(read(flat)))))
+        .when(kind == "multilinestring", F.transform(read(lines), lambda r: F.array(ring(r))))
+        .when(kind == "polygon", F.array(F.transform(read(lines), ring)))
+        .otherwise(F.transform(read(parts), lambda p: F.transform(p, ring)))
     )
 
 
 def _well_formed(kind: Column, geom: Column) -> Column:
-    """Lines need two vertices, rings four with the last equal to the first."""
+    """A point has one vertex, lines need two, rings four with the last equal to the first."""
     ok_lines = F.forall(geom, lambda p: F.forall(p, lambda r: F.size(r) >= 2))
     ok_rings = F.forall(
         geom,
@@ -93,9 +74,10 @@ def _well_formed(kind: Column, geom: Column) -> Column:
             p, lambda r: F.forall(r, lambda v: v["x"].isNotNull() & v["y"].isNotNull())
         ),
     )
+    one = F.size(F.get(F.get(geom, 0), 0)) == 1
     return finite & F.when(kind.isin(*LINE_TYPES), ok_lines).when(
         kind.isin(*POLYGON_TYPES), ok_rings
-    ).otherwise(F.lit(True))
+    ).otherwise(one)
 
 
 def parse_wkt(text: Column) -> Column:
@@ -106,25 +88,34 @@ def parse_wkt(text: Column) -> Column:
     decimals or exponents and free white space. Anything else is invalid, and
     then type, emptiness and geometry are NULL. NULL text gives NULL.
     """
-    low = F.lower(text)
-    kind = F.regexp_extract(low, _HEAD, 1)
-    has_z = F.regexp_extract(low, _HEAD, 2) != ""
-    body = F.regexp_extract(low, _HEAD, 3)
-    empty = body == "empty"
-    syntax_ok = (kind != "") & (empty | _valid_body(kind, has_z, body))
-    geom = F.when(empty, F.array().cast(GEOM)).otherwise(_parse_body(kind, body))
-    valid = syntax_ok & (empty | _well_formed(kind, geom))
-    return F.when(text.isNull(), None).otherwise(
-        F.struct(
-            valid.alias("valid"),
-            F.when(valid, kind).alias("geom_type"),
-            F.when(valid, empty).alias("is_empty"),
-            F.when(valid, geom).alias("geom"),
-        )
+    low = F.btrim(F.lower(text), F.lit(_SPACES))
+    head = F.struct(
+        F.regexp_extract(low, _HEAD, 1).alias("kind"),
+        (F.regexp_extract(low, _HEAD, 2) != "").alias("has_z"),
+        F.substr(low, F.length(F.regexp_extract(low, _HEAD, 0)) + 1).alias("body"),
     )
 
+    def read(h: Column) -> Column:
+        empty = h["body"] == "empty"
+        geom = F.when(empty, F.array().cast(GEOM)).otherwise(_parse_body(h["kind"], h["has_z"], h["body"]))
+        return F.struct(h["kind"].alias("kind"), empty.alias("empty"), geom.alias("geom"))
+
+    def result(p: Column) -> Column:
+        valid = F.coalesce((p["kind"] != "") & (p["empty"] | _well_formed(p["kind"], p["geom"])), F.lit(False))
+        return let(
+            valid,
+            lambda ok: F.struct(
+                ok.alias("valid"),
+                F.when(ok, p["kind"]).alias("geom_type"),
+                F.when(ok, p["empty"]).alias("is_empty"),
+                F.when(ok, p["geom"]).alias("geom"),
+            ),
+        )
+
+    return F.when(text.isNotNull(), let(let(head, read), result))
+
 
-_POINT_Z = rf"^\s*point\s*z\s*\(\s*({_NUM})\s+({_NUM})\s+{_NUM}\s*\)\s*$"
+_POINT_Z = rf"^\s*point\s+z\s*\(\s*({_NUM})\s+({_NUM})\s+{_NUM}\s*\)\s*$"
 _POINT = rf"^\s*point\s*\(\s*({_NUM})\s+({_NUM})(?:\s+{_NUM})?\s*\)\s*$"
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from doclayers.functions.json import is_object
 from doclayers.functions.text import revision_generation
 
 KEY = ("database", "doc_id")
@@ -56,22 +57,20 @@ def document_headers(current: DataFrame) -> DataFrame:
     strings, and repeated keys elsewhere in the document do not matter.
     """
     head = F.from_json(F.col("raw"), "struct<`@class`: variant, `_id`: variant>")
-    is_object = F.json_object_keys(F.col("raw")).isNotNull()
+    whole = is_object(F.col("raw"))
     cls = head.getField("@class")
     body_id = head.getField("_id")
     return current.select(
         "*",
-        is_object.alias("is_object"),
+        whole.alias("is_object"),
         F.when(
-            is_object & (F.schema_of_variant(cls) == "STRING"),
+            whole & (F.schema_of_variant(cls) == "STRING"),
             F.try_variant_get(cls, "$", "string"),
         ).alias("class_fqn"),
         F.when(
-            is_object & (F.schema_of_variant(body_id) == "STRING"),
+            whole & (F.schema_of_variant(body_id) == "STRING"),
             F.try_variant_get(body_id, "$", "string"),
-        )
-        .when(is_object & ~F.is_variant_null(body_id), F.to_json(body_id))
-        .alias("body_id"),
+        ).alias("body_id"),
     )
 
 
@@ -85,7 +84,7 @@ def export_quality(couch_docs: DataFrame) -> DataFrame:
     slim = couch_docs.select(
         "database", "doc_id", "rev", "seq", "deleted", "exported_at",
         F.sha2(F.col("raw"), 256).alias("digest"),
-        F.json_object_keys(F.col("raw")).isNotNull().alias("is_object"),
+        is_object(F.col("raw")).alias("is_object"),
     )
     rows = slim.groupBy(*slim.columns).agg(F.count(F.lit(1)).alias("copies"))
     gen = revision_generation(F.col("rev"))

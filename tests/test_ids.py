@@ -21,3 +21,14 @@ def test_dense_numbers_follow_order(spark, rows, parts):
         assert [n for n, _, _ in items] == list(range(1, len(items) + 1))
         keys = [(k, p) for _, k, p in items]
         assert keys == sorted(keys)
+
+
+def test_many_rows_with_payload_are_numbered_without_gaps(spark, tmp_path):
+    rows = spark.range(200_000).select(
+        (F.col("id") % 3).alias("g"), F.xxhash64("id").alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("payload")
+    )
+    dense_number(rows, ["g"], [F.col("k")], "n", num_partitions=16).write.parquet(f"{tmp_path}/numbered")
+    numbered = spark.read.parquet(f"{tmp_path}/numbered")
+    stats = numbered.groupBy("g").agg(F.count("*"), F.count_distinct("n"), F.min("n"), F.max("n"), F.count_distinct("payload")).collect()
+    assert sum(r[1] for r in stats) == 200_000
+    assert all(r[1] == r[2] == r[4] == r[5] and r[3] == 1 for r in stats)

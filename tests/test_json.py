@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from doclayers.functions.json import entries_to_map, is_nested_value, object_elements
+from doclayers.functions.json import entries_to_map, is_nested_value, is_object, object_elements
 
 
 def test_object_elements_positions_and_last_key_wins(spark):
@@ -37,3 +37,27 @@ def test_is_nested_value(spark):
     df = spark.createDataFrame(rows, "v string, want boolean")
     for r in df.select("want", is_nested_value(F.col("v")).alias("got")).collect():
         assert r["got"] == r["want"]
+
+
+def test_nested_value_after_other_white_space(spark):
+    df = spark.createDataFrame([('\n\t[{"a":1}]',)], "v string")
+    assert df.select(is_nested_value(F.col("v"))).first()[0]
+
+
+def test_is_object_takes_the_whole_text(spark):
+    # Made-up texts, most of them damaged on purpose.
+    texts = {
+        '{"a":{"b":[1]},"a":2}': True,
+        ' \n{}\t': True,
+        '{"a":1} junk': False,
+        '{"a":1}}': False,
+        '{"a":1},{"b":2}': False,
+        "{'a':1}": False,
+        '{"a":': False,
+        '{"a":1': False,
+        "[1]": False,
+        "7": False,
+        "": False,
+    }
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r[0]: r[1] for r in df.select("t", is_object(F.col("t"))).collect()} == texts

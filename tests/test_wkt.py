@@ -24,9 +24,23 @@ CASES = [
     ("LINESTRING (0 0, 1 1", False, None, None, None, None, None),
     ("CIRCLE (0 0, 1)", False, None, None, None, None, None),
     ("", False, None, None, None, None, None),
+    ("LINESTRING\n(0 0,\n\t3 4)\n", True, "linestring", False, 5.0, 0.0, "linestring"),
+    ("pointz (1 2 3)", False, None, None, None, None, None),
+    ("POINT (1 2, 3 4)", False, None, None, None, None, None),
+    ("POINT (1 2))", False, None, None, None, None, None),
+    ("LINESTRING ((0 0, 1 1))", False, None, None, None, None, None),
+    ("POLYGON (0 0, 1 0, 1 1, 0 0)", False, None, None, None, None, None),
+    ("LINESTRING (0 0, 1 1,)", False, None, None, None, None, None),
 ]
 
 
+def test_long_line(spark):
+    text = "LINESTRING (" + ", ".join(f"{i} {i % 2}" for i in range(100_000)) + ")"
+    p = wkt.parse_wkt(F.col("t"))
+    row = spark.createDataFrame([(text,)], "t string").select(p["valid"], F.size(p["geom"][0][0])).first()
+    assert tuple(row) == (True, 100_000)
+
+
 def test_parse_measure_kind(spark):
     df = spark.createDataFrame([(c[0],) for c in CASES], "t string")
     p = wkt.parse_wkt(F.col("t"))
