@@ -9,12 +9,11 @@ limit lose their documents.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doclayers.staging import stage
+from doclayers.functions.bind import let
 from doclayers.llm.words import WORD, words
 
 SPACES = " \t\n\x0b\x0c\r"
@@ -24,11 +23,6 @@ MAX_REPEATED_PERCENT = 50
 MAX_HOST_FAILURES = 0.5
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once, wherever Spark moves the expression."""
-    return F.get(F.transform(F.array(value), body), 0)
-
-
 def _repeat_words(text: Column) -> Column:
     """How many words lie in a 3-word window that the text holds twice or more."""
 
@@ -43,9 +37,9 @@ def _repeat_words(text: Column) -> Column:
 
     def count(h: Column) -> Column:
         order = F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("hash"), i.alias("at"))))
-        return F.when(F.size(F.array_distinct(h)) < F.size(h), _let(order, covered)).otherwise(0)
+        return F.when(F.size(F.array_distinct(h)) < F.size(h), let(order, covered)).otherwise(0)
 
-    return _let(_let(words(text), windows), count)
+    return let(let(words(text), windows), count)
 
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -59,7 +53,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_words": F.regexp_count(own, F.lit(WORD)),
         "word_chars": F.length(F.translate(own, SPACES, "")),
         "n_symbols": F.length(own) - F.length(F.translate(own, SYMBOLS, "")),
-        "n_dup_lines": _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))),
+        "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))),
         "n_repeat_words": _repeat_words(own),
     }
     return docs.withColumns({name: value.cast("long") for name, value in measures.items()})
