@@ -24,6 +24,13 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.unionByName(least.select("u", F.col("low").alias("v"))).distinct()
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every node has one smaller neighbour at most, and that one has none."""
+    ends = links.select(F.col("u").alias("node"), F.lit(1).alias("up")).unionByName(links.select(F.col("v").alias("node"), F.lit(0).alias("up")))
+    ups = ends.groupBy("node").agg(F.sum("up").alias("n"), F.min("up").alias("low"))
+    return ups.where("n > 1 OR (n = 1 AND low = 0)").isEmpty()
+
+
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """``(node, component)`` for every node that has a link to a smaller one.
 
@@ -37,10 +44,6 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
         .distinct(),
         "links",
     )
-    before = None
-    while True:
-        state = now.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
-        if state == before or state[0] == 0:
-            return now.select(F.col("u").alias("node"), F.col("v").alias("component"))
-        before = state
+    while not _settled(now):
         now = stage(_small_star(_large_star(now)), "links")
+    return now.select(F.col("u").alias("node"), F.col("v").alias("component"))

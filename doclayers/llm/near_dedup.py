@@ -34,8 +34,8 @@ from doclayers.staging import broadcast_if_small, stage
 BANDS, ROWS = 32, 4
 MINIMA = BANDS * ROWS
 BLOCK = 512
-#: Rounds in which the members of mixed buckets meet more hubs, and hubs per bucket and round.
-HUB_ROUNDS, HUBS = 2, 4
+#: Further hubs for the members of mixed buckets, in one of so many bands.
+HUBS, HUB_BANDS = 8, 4
 #: Share of equal one-byte minima below which a pair can't be similar: four standard deviations under 0.75.
 MIN_SIGNATURE = 0.6
 
@@ -218,19 +218,26 @@ def _alike_pairs(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
     )
 
 
-def _mixed_buckets(members: DataFrame, links: DataFrame) -> DataFrame:
+def _joined(links: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """The components ``(node, component)`` of the links, and of earlier groups with them."""
+    if groups is not None:
+        links = links.unionByName(groups.select(F.col("component").alias("a"), F.col("node").alias("b")))
+    return connected_components(links, "a", "b")
+
+
+def _mixed_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
     """``(band, id, size, component)`` of the buckets whose members lie in several components."""
-    grouped = connected_components(links, "a", "b")
-    placed = members.join(grouped, F.col("id") == F.col("node"), "left").select(
+    placed = members.join(groups, F.col("id") == F.col("node"), "left").select(
         "band", "id", "size", F.coalesce("component", "id").alias("component")
     )
     spread = placed.groupBy("band").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
     return stage(placed.join(spread.where("_low < _high").select("band"), "band"), "mixed")
 
 
-def _hub_pairs(mixed: DataFrame, turn: int) -> DataFrame:
-    """Each member with a few hubs of other components, chosen anew in each turn."""
-    chosen = [F.min(F.struct(F.xxhash64("id", F.lit(turn * HUBS + k)), "id", "component")) for k in range(HUBS)]
+def _hub_pairs(mixed: DataFrame) -> DataFrame:
+    """Members with several hubs of other components. Alike documents share many bands, so some bands do."""
+    mixed = mixed.where(F.pmod("band", F.lit(HUB_BANDS)) == 0)
+    chosen = [F.min(F.struct(F.xxhash64("id", F.lit(k)), "id", "component")) for k in range(HUBS)]
     hubs = mixed.groupBy("band").agg(F.array(*chosen).alias("hubs"))
     met = mixed.join(hubs, "band").select("id", "component", F.explode("hubs").alias("hub"))
     ends = [F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")]
@@ -290,13 +297,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     )
 
     met = members.where(F.col("id") != F.col("hub")).select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-    links = _confirm(_alike_pairs(met, signatures), own, n, threshold)
-    for turn in range(HUB_ROUNDS):
-        met = _hub_pairs(_mixed_buckets(members, links), turn)
-        links = links.unionByName(_confirm(_alike_pairs(met, signatures), own, n, threshold))
-    rest = _block_pairs(_mixed_buckets(members, links).join(signatures, "id"))
-    links = links.unionByName(_confirm(stage(rest, "rest"), own, n, threshold))
-    final = stage(connected_components(links, "a", "b"), "components")
+    groups = _joined(_confirm(_alike_pairs(met, signatures), own, n, threshold))
+    met = _hub_pairs(_mixed_buckets(members, groups))
+    groups = _joined(_confirm(_alike_pairs(met, signatures), own, n, threshold), groups)
+    rest = stage(_block_pairs(_mixed_buckets(members, groups).join(signatures, "id")), "rest")
+    final = _joined(_confirm(rest, own, n, threshold), groups)
 
     located = classes.join(final, F.col("first") == F.col("node"), "left").select(
         "set_key", F.coalesce("component", "first").alias("component")
