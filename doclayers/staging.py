@@ -12,8 +12,8 @@ from pyspark.sql import types as T
 from doclayers.session import checkpoint_dir
 
 
-def new_folder(spark: SparkSession, name: str) -> str:
-    """A folder name not used before, under the session's ``spark.checkpoint.dir``.
+def shared_folder(spark: SparkSession) -> str:
+    """The session's ``spark.checkpoint.dir``.
 
     Without that setting a temporary folder serves, but only where driver and
     executors are one process; a cluster needs a shared folder.
@@ -24,7 +24,12 @@ def new_folder(spark: SparkSession, name: str) -> str:
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="doclayers-"))
         base = checkpoint_dir(spark)
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    return base.rstrip("/")
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A folder name not used before, in the shared folder."""
+    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def stage(df: DataFrame, name: str = "stage") -> DataFrame:
