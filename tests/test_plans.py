@@ -33,7 +33,8 @@ def test_stage_plans_stay_in_the_jvm_without_cartesian_joins(refresh, stage):
 def test_row_numbering_is_not_a_single_partition_window(refresh):
     plan = _plan(refresh.layers)
     assert "singlepartition" not in plan.lower()
-    assert "rangepartitioning" in plan.lower()
+    # The range shuffle ran when the ranges were written; rows read their range's number back.
+    assert "_part:bigint" in plan
 
 
 def test_relation_graph_has_no_cartesian_join(refresh):
