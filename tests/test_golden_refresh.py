@@ -83,7 +83,10 @@ def test_layers(spark, base):
     assert got["d4"]["designation"] is None
     assert got["d1"]["attributes"] == {"categorie": "ERO:Erosion", "linearid": "t1"}
     assert got["d2"]["attributes"] == {"linearid": "t2"}
-    pt = lambda g: [[[(v["x"], v["y"]) for v in ring] for ring in part] for part in g]
+
+    def pt(g):
+        return [[[(v["x"], v["y"]) for v in ring] for ring in part] for part in g]
+
     assert pt(got["d2"]["geom"]) == [[[(1.0, 1.0), (4.0, 5.0)]]]
     assert pt(got["d3"]["geom"]) == [[[(2.0, 2.0)]]]
     assert pt(got["d4"]["geom"]) == [[[(7.0, 8.0)]]]
