@@ -1,14 +1,15 @@
 """The nightly refresh: write everything for every registered tenant.
 
 Order of work: class tables, rejects and provenance, then geometry layers,
-child and grandchild tables, then relation edges, all into a fresh run
-folder; then the published views and the CURRENT marker are switched to it,
-the run log is appended and missing tenants are registered. Summary counts
-are read back from what was written.
+child and grandchild tables, then relation edges, all into a new folder; then
+readers are switched to it, the run log is appended and missing tenants are
+registered. Summary counts are read back from what was written.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,88 +19,106 @@ from doclayers.sources import sinks
 
 RUN_TS = "2026-10-01 02:00:00"
 
-
-def run_id_of(run_ts: str) -> str:
-    return run_ts.replace("-", "").replace(":", "").replace(" ", "T")
-
-
-def write_class_tables(r: Refresh, run_dir: str) -> None:
-    sinks.write_dataset(r.rows.drop("columns"), f"{run_dir}/tables", ("tenant", "table_name"), ("_id",))
-    sinks.write_dataset(outputs.full_refresh_plan(r), f"{run_dir}/refresh_plan", ("tenant",))
-    sinks.write_dataset(outputs.rejected_documents(r), f"{run_dir}/rejected", ("tenant",))
-
-
-def write_layers(r: Refresh, run_dir: str) -> None:
-    sinks.write_dataset(r.layers, f"{run_dir}/layers", ("tenant", "view_name"), ("gid1",))
+#: Columns of the published objects, per written dataset.
+COLUMNS = {
+    "tables": outputs.table_columns,
+    "layers": outputs.layer_columns,
+    "children": outputs.child_columns,
+    "grandchildren": outputs.grandchild_columns,
+}
 
 
-def write_children(r: Refresh, run_dir: str) -> None:
-    sinks.write_dataset(r.children, f"{run_dir}/children", ("tenant", "view_name"), ("_id", "position"))
-    sinks.write_dataset(r.grandchildren, f"{run_dir}/grandchildren", ("tenant", "view_name"), ("gid",))
+def new_run(root: str, run_ts: str) -> str:
+    """A folder of its own for every attempt, so that a stopped one harms nobody."""
+    return f"{root}/runs/{run_ts.replace('-', '').replace(':', '').replace(' ', 'T')}-{uuid.uuid4().hex[:8]}"
 
 
-def write_relations(r: Refresh, run_dir: str) -> None:
-    sinks.write_dataset(outputs.relation_graph(r), f"{run_dir}/relations", ("tenant",))
-
-
-def write_provenance(r: Refresh, run_dir: str, run_ts: str) -> None:
-    tables = outputs.table_provenance(r, run_ts[:10]).select("tenant", F.col("table_name").alias("object_name"), "comment")
-    views = r.layer_rows.select("tenant", F.col("view_name").alias("object_name")).distinct().select(
-        "tenant", "object_name", F.concat(F.lit("Cree le "), F.lit(run_ts[:10])).alias("comment")
-    )
-    sinks.write_dataset(tables.unionByName(views), f"{run_dir}/provenance", ("tenant",))
-
-
-def publish(spark: SparkSession, r: Refresh, run_dir: str) -> DataFrame:
-    """Repoint one view per layer, child and grandchild table at this run."""
-    listing = []
-    for name in ("layers", "children", "grandchildren"):
-        df = spark.read.parquet(f"{run_dir}/{name}").select("tenant", "view_name").distinct()
-        listing.append(df.withColumn("dataset", F.lit(f"{run_dir}/{name}")))
-    views = listing[0].unionByName(listing[1]).unionByName(listing[2]).withColumn(
-        "schema_name", r.settings.schema_name(F.col("tenant"))
+def write_class_tables(r: Refresh, run_dir: str) -> dict[str, DataFrame]:
+    sinks.write_dataset(outputs.rejected_documents(r), f"{run_dir}/rejected", ("tenant",))
+    return {
+        "tables": sinks.write_dataset(r.rows.drop("columns"), f"{run_dir}/tables", ("tenant", "table_name"), ("_id",)),
+        "refresh_plan": sinks.write_dataset(outputs.full_refresh_plan(r), f"{run_dir}/refresh_plan", ("tenant",)),
+    }
+
+
+def write_layers(r: Refresh, run_dir: str) -> dict[str, DataFrame]:
+    return {"layers": sinks.write_dataset(r.layers, f"{run_dir}/layers", ("tenant", "view_name"), ("gid1",))}
+
+
+def write_children(r: Refresh, run_dir: str) -> dict[str, DataFrame]:
+    children = outputs.labelled_children(r)
+    return {
+        "children": sinks.write_dataset(children, f"{run_dir}/children", ("tenant", "view_name"), ("_id", "position")),
+        "grandchildren": sinks.write_dataset(r.grandchildren, f"{run_dir}/grandchildren", ("tenant", "view_name"), ("gid",)),
+    }
+
+
+def publish(r: Refresh, root: str, run_dir: str, written: dict[str, DataFrame], run_ts: str) -> DataFrame:
+    """Switches readers to the written datasets; returns a row per published object.
+
+    Class tables carry their provenance as a comment, other objects their
+    creation date. Classes that no longer occur get an empty table.
+    """
+    kinds = [k for k in COLUMNS if k in written]
+    listed = None
+    for kind in kinds:
+        columns = COLUMNS[kind](r).groupBy("tenant", "object_name").agg(
+            F.transform(F.array_sort(F.collect_set(F.struct("ordinal", "column_name"))), lambda c: c["column_name"]).alias("columns")
+        ).withColumn("dataset", F.lit(kind))
+        listed = columns if listed is None else listed.unionByName(columns)
+    made = F.lit(f"Cree le {run_ts[:10]}")
+    if "refresh_plan" in written:
+        vanished = written["refresh_plan"].filter("loaded_rows = 0").select(
+            "tenant", F.col("table_name").alias("object_name"), F.array(F.lit("_id")).alias("columns"), F.lit("tables").alias("dataset")
+        )
+        notes = outputs.table_provenance(r, run_ts[:10]).groupBy("tenant", F.col("table_name").alias("object_name")).agg(
+            F.array_join(F.array_sort(F.collect_set("comment")), "; ").alias("comment")
+        )
+        listed = listed.unionByName(vanished).join(notes, ["tenant", "object_name"], "left")
+    else:
+        listed = listed.withColumn("comment", made)
+    objects = sinks.write_dataset(
+        listed.select(
+            "tenant", r.settings.schema_name(F.col("tenant")).alias("schema_name"), "object_name", "dataset", "columns",
+            F.coalesce("comment", made).alias("comment"),
+        ),
+        f"{run_dir}/objects",
     )
-    for name in ("layers", "children", "grandchildren"):
-        sinks.publish_views(spark, f"{run_dir}/{name}", views.filter(F.col("dataset") == f"{run_dir}/{name}"))
-    return views
+    # Names of objects and their columns are metadata; no data rows reach the driver.
+    tenants = r.pairs.select(r.settings.schema_name(F.col("tenant")).alias("s")).distinct().collect()
+    run = sinks.finished_run(r.spark, {k: f"{run_dir}/{k}" for k in kinds}, {k: written[k].schema for k in kinds})
+    sinks.publish(r.spark, root, sorted(t["s"] for t in tenants), objects.collect(), run)
+    return objects
 
 
-def summary(spark: SparkSession, run_dir: str) -> DataFrame:
-    plan = spark.read.parquet(f"{run_dir}/refresh_plan").select(
-        "tenant", F.col("table_name").alias("object_name"), F.lit("table").alias("kind"),
-        F.col("loaded_rows").alias("row_count"),
+def summary(written: dict[str, DataFrame]) -> DataFrame:
+    """(tenant, object_name, kind, row_count) of what was written."""
+    out = written["refresh_plan"].select(
+        "tenant", F.col("table_name").alias("object_name"), F.lit("table").alias("kind"), F.col("loaded_rows").alias("row_count")
     )
-    parts = [plan]
     for name, kind in (("layers", "layer"), ("children", "child"), ("grandchildren", "grandchild")):
-        parts.append(
-            spark.read.parquet(f"{run_dir}/{name}").groupBy("tenant", F.col("view_name").alias("object_name")).agg(
-                F.count(F.lit(1)).alias("row_count")
-            ).select("tenant", "object_name", F.lit(kind).alias("kind"), "row_count")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        counts = written[name].groupBy("tenant", F.col("view_name").alias("object_name")).agg(F.count(F.lit(1)).alias("row_count"))
+        out = out.unionByName(counts.withColumn("kind", F.lit(kind)))
     return out
 
 
+def stop_on_conflicts(r: Refresh) -> None:
+    if not outputs.view_name_conflicts(r).isEmpty():
+        raise RuntimeError("refresh stopped: published view names would collide; see view_name_conflicts")
+
+
 def nightly_refresh(spark: SparkSession, base_dir: str, output_root: str | None = None, run_ts: str = RUN_TS) -> DataFrame:
     """Refresh all registered tenants and return (tenant, object_name, kind, row_count)."""
     root = output_root or sinks.default_output_root(spark)
     r = Refresh.load(spark, base_dir)
-    conflicts = outputs.view_name_conflicts(r)
-    if conflicts.limit(1).count() > 0:
-        raise RuntimeError("refresh stopped: published view names would collide; see view_name_conflicts")
-    run_dir = f"{root}/runs/{run_id_of(run_ts)}"
-    write_class_tables(r, run_dir)
-    write_provenance(r, run_dir, run_ts)
-    write_layers(r, run_dir)
-    write_children(r, run_dir)
-    write_relations(r, run_dir)
-    publish(spark, r, run_dir)
-    sinks.mark_current(spark, root, run_id_of(run_ts))
+    stop_on_conflicts(r)
+    run_dir = new_run(root, run_ts)
+    written = write_class_tables(r, run_dir) | write_layers(r, run_dir) | write_children(r, run_dir)
+    sinks.write_dataset(outputs.relation_graph(r), f"{run_dir}/relations", ("tenant",))
+    publish(r, root, run_dir, written, run_ts)
     sinks.append_dataset(outputs.run_log(r, run_ts), f"{root}/run_log", ("run_day",))
     register_missing(spark, r, root)
-    return summary(spark, run_dir)
+    return summary(written)
 
 
 def register_missing(spark: SparkSession, r: Refresh, root: str) -> None:
@@ -113,59 +132,44 @@ def register_missing(spark: SparkSession, r: Refresh, root: str) -> None:
 
 def build_and_publish_layers(spark: SparkSession, base_dir: str, output_root: str | None = None, run_ts: str = RUN_TS) -> DataFrame:
     """Write and publish the geometry layers with their creation note; returns the layer rows."""
-    root = output_root or sinks.default_output_root(spark)
+    root = (output_root or sinks.default_output_root(spark)) + "/layers_only"
     r = Refresh.load(spark, base_dir)
-    run_dir = f"{root}/layers_only/{run_id_of(run_ts)}"
-    write_layers(r, run_dir)
-    write_provenance(r, run_dir, run_ts)
-    layers = spark.read.parquet(f"{run_dir}/layers")
-    views = layers.select("tenant", "view_name").distinct().withColumn("schema_name", r.settings.schema_name(F.col("tenant")))
-    sinks.publish_views(spark, f"{run_dir}/layers", views)
-    return layers.select("tenant", "view_name", "gid1", "_id", "designation", "kind", "geom", "attributes")
+    run_dir = new_run(root, run_ts)
+    written = write_layers(r, run_dir)
+    publish(r, root, run_dir, written, run_ts)
+    return written["layers"].select("tenant", "view_name", "gid1", "_id", "designation", "kind", "geom", "attributes")
 
 
 def publish_views(spark: SparkSession, base_dir: str, output_root: str | None = None, run_ts: str = RUN_TS) -> DataFrame:
     """Write layers, child and grandchild tables, publish them and list the views."""
-    root = output_root or sinks.default_output_root(spark)
+    root = (output_root or sinks.default_output_root(spark)) + "/views"
     r = Refresh.load(spark, base_dir)
-    run_dir = f"{root}/views/{run_id_of(run_ts)}"
-    write_layers(r, run_dir)
-    write_children(r, run_dir)
-    views = publish(spark, r, run_dir)
-    return views.select("tenant", "schema_name", "view_name", "dataset")
+    stop_on_conflicts(r)
+    run_dir = new_run(root, run_ts)
+    objects = publish(r, root, run_dir, write_layers(r, run_dir) | write_children(r, run_dir), run_ts)
+    return objects.select("tenant", "schema_name", F.col("object_name").alias("view_name"), "dataset")
 
 
 def build_and_publish_children(spark: SparkSession, base_dir: str, output_root: str | None = None, run_ts: str = RUN_TS) -> DataFrame:
     """Write and publish child and grandchild tables; returns them in long form."""
-    root = output_root or sinks.default_output_root(spark)
+    root = (output_root or sinks.default_output_root(spark)) + "/children_only"
     r = Refresh.load(spark, base_dir)
-    run_dir = f"{root}/children_only/{run_id_of(run_ts)}"
-    write_children(r, run_dir)
-    for name in ("children", "grandchildren"):
-        views = spark.read.parquet(f"{run_dir}/{name}").select("tenant", "view_name").distinct()
-        views = views.withColumn("schema_name", r.settings.schema_name(F.col("tenant")))
-        sinks.publish_views(spark, f"{run_dir}/{name}", views)
+    run_dir = new_run(root, run_ts)
+    publish(r, root, run_dir, write_children(r, run_dir), run_ts)
     return outputs.build_child_tables(r)
 
 
 def load_class_tables(spark: SparkSession, base_dir: str, output_root: str | None = None, run_ts: str = RUN_TS) -> DataFrame:
-    """Write class tables, rejects, provenance, run log and registry; return the loaded values."""
+    """Write and publish class tables with their provenance, log the run; return the loaded values."""
     root = output_root or sinks.default_output_root(spark)
     r = Refresh.load(spark, base_dir)
-    run_dir = f"{root}/ingest/{run_id_of(run_ts)}"
-    write_class_tables(r, run_dir)
-    write_provenance_tables(r, run_dir, run_ts)
-    sinks.mark_current(spark, f"{root}/ingest", run_id_of(run_ts))
+    run_dir = new_run(f"{root}/ingest", run_ts)
+    publish(r, f"{root}/ingest", run_dir, write_class_tables(r, run_dir), run_ts)
     sinks.append_dataset(outputs.run_log(r, run_ts), f"{root}/run_log", ("run_day",))
     register_missing(spark, r, root)
     return r.long
 
 
-def write_provenance_tables(r: Refresh, run_dir: str, run_ts: str) -> None:
-    tables = outputs.table_provenance(r, run_ts[:10])
-    sinks.write_dataset(tables, f"{run_dir}/provenance", ("tenant",))
-
-
 def attach_provenance(spark: SparkSession, base_dir: str, output_root: str | None = None, run_date: str = RUN_TS[:10]) -> DataFrame:
     """Store the provenance note of every loaded class table next to it."""
     root = output_root or sinks.default_output_root(spark)
@@ -207,6 +211,6 @@ def write_relation_graph(spark: SparkSession, base_dir: str, output_root: str |
     """Write the relation edges per tenant and return them."""
     root = output_root or sinks.default_output_root(spark)
     r = Refresh.load(spark, base_dir)
-    path = f"{root}/relations/{run_id_of(run_ts)}"
+    path = f"{root}/relations/{run_ts[:10]}"
     sinks.write_dataset(outputs.relation_graph(r), path, ("tenant",))
     return spark.read.parquet(path).select("tenant", "name", "level", "parent", "child", "parent_key", "child_key")

@@ -135,6 +135,32 @@ def child_long(r: Refresh) -> DataFrame:
     return plain.unionByName(dec.select(plain.columns)).filter(F.col("value").isNotNull())
 
 
+def labelled_children(r: Refresh) -> DataFrame:
+    """Child rows whose ``element`` holds labels in place of bound keys.
+
+    A code that the lookup lists twice has both labels, joined by ' / '.
+    """
+    row = ["tenant", "view_name", "gid"]
+    labels = (
+        r.child_decoded.filter(F.col("label").isNotNull())
+        .groupBy(*row, "output_name")
+        .agg(F.array_join(F.array_sort(F.collect_set("label")), " / ").alias("label"))
+        .groupBy(*row)
+        .agg(F.map_from_entries(F.collect_list(F.struct("output_name", "label"))).alias("_labels"))
+    )
+    bound = r.child_bindings.groupBy("tenant", "view_name").agg(F.collect_set("key").alias("_bound"))
+    none = F.array().cast("array<string>")
+    gone = F.concat(F.coalesce("_bound", none), F.coalesce(F.map_keys("_labels"), none))
+    plain = F.map_filter("element", lambda k, v: ~F.array_contains(gone, k))
+    element = F.when(F.col("_labels").isNull(), plain).otherwise(F.map_concat(plain, "_labels"))
+    return (
+        r.children.join(bound, ["tenant", "view_name"], "left")
+        .join(labels, row, "left")
+        .withColumn("element", element)
+        .drop("_bound", "_labels")
+    )
+
+
 def build_child_tables(r: Refresh) -> DataFrame:
     c = child_long(r).select(
         "tenant", "view_name", F.lit(1).alias("level"), "gid", F.col("_id").alias("parent_key"),
@@ -210,38 +236,50 @@ def _ordered(df: DataFrame, head: list, level: int) -> DataFrame:
     )
 
 
-def output_column_catalog(r: Refresh) -> DataFrame:
-    tables = r.schemas.join(loaded_counts(r), ["tenant", "table_name"], "left_semi").select(
+def table_columns(r: Refresh) -> DataFrame:
+    """The columns of class tables, as in ``output_column_catalog``."""
+    return r.schemas.join(loaded_counts(r), ["tenant", "table_name"], "left_semi").select(
         "tenant", F.col("table_name").alias("object_name"), F.col("table_name").alias("source_table"),
         F.posexplode("columns").alias("pos", "column_name"),
     ).select(
         "tenant", "object_name", "column_name", (F.col("pos") + 1).cast("int").alias("ordinal"),
         F.lit(0).alias("level"), "source_table",
     )
-    lay = layer_view_columns(r).select(
+
+
+def layer_columns(r: Refresh) -> DataFrame:
+    """The columns of geometry layers, as in ``output_column_catalog``."""
+    return layer_view_columns(r).select(
         "tenant", F.col("view_name").alias("object_name"), "column_name", "ordinal",
         F.lit(0).alias("level"), F.col("table_name").alias("source_table"),
     )
-    ch = child_view_keys(r).select(
+
+
+def child_columns(r: Refresh) -> DataFrame:
+    """The columns of child tables, as in ``output_column_catalog``."""
+    keys = child_view_keys(r).select(
         "tenant", F.col("view_name").alias("object_name"), F.col("table_name").alias("source_table"), "key"
     )
-    ch = _ordered(ch, [F.lit("gid"), F.lit("_id"), F.lit("position")], 1)
-    gc = grandchild_view_keys(r).select(
-        "tenant", F.col("view_name").alias("object_name"), F.col("table_name").alias("source_table"), "key", "parent_view"
+    return _ordered(keys, [F.lit("gid"), F.lit("_id"), F.lit("position")], 1)
+
+
+def grandchild_columns(r: Refresh) -> DataFrame:
+    """The columns of grandchild tables, as in ``output_column_catalog``."""
+    views = grandchild_view_keys(r).groupBy("tenant", "view_name", "table_name", "parent_view").agg(
+        F.array_sort(F.collect_set("key")).alias("keys")
     )
-    heads = gc.select("tenant", "object_name", "parent_view").distinct()
-    gk = gc.filter(F.col("key").isNotNull()).select("tenant", "object_name", "source_table", "key")
-    g = gk.unionByName(gc.select("tenant", "object_name", "source_table", F.lit(None).cast("string").alias("key"))).groupBy(
-        "tenant", "object_name", "source_table"
-    ).agg(F.array_sort(F.collect_set("key")).alias("keys")).join(heads, ["tenant", "object_name"])
-    gcols = F.concat(
+    cols = F.concat(
         F.array(F.lit("gid"), F.concat(F.lit("id"), F.col("parent_view")), F.lit("position")), F.col("keys")
     )
-    gc_out = g.select("tenant", "object_name", "source_table", F.posexplode(gcols).alias("pos", "column_name")).select(
-        "tenant", "object_name", "column_name", (F.col("pos") + 1).cast("int").alias("ordinal"),
-        F.lit(2).alias("level"), "source_table",
+    return views.select("tenant", "view_name", "table_name", F.posexplode(cols).alias("pos", "column_name")).select(
+        "tenant", F.col("view_name").alias("object_name"), "column_name", (F.col("pos") + 1).cast("int").alias("ordinal"),
+        F.lit(2).alias("level"), F.col("table_name").alias("source_table"),
     )
-    return tables.unionByName(lay).unionByName(ch).unionByName(gc_out)
+
+
+def output_column_catalog(r: Refresh) -> DataFrame:
+    """(tenant, object_name, column_name, ordinal, level, source_table) of everything published."""
+    return table_columns(r).unionByName(layer_columns(r)).unionByName(child_columns(r)).unionByName(grandchild_columns(r))
 
 
 def view_name_conflicts(r: Refresh) -> DataFrame:

@@ -1,16 +1,16 @@
 """Where a refresh writes: run folders, published views and audit tables.
 
-A refresh writes every output into a new run folder and only then repoints
-the published views and the CURRENT marker at it, so readers never see a
-half-written refresh. Rerunning the same run overwrites its own folder.
+Each attempt writes into a new folder. Readers use one view per object, and all
+of these select from one view that names the datasets of the finished run.
+Replacing that view is the only switch, so readers never see a half-written run.
 """
 
 from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def default_output_root(spark: SparkSession) -> str:
@@ -18,8 +18,8 @@ def default_output_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/doclayers"
 
 
-def write_dataset(df: DataFrame, path: str, partition_by=("tenant",), order=()) -> None:
-    """Replace the dataset at ``path``; a tenant absent from ``df`` leaves nothing behind.
+def write_dataset(df: DataFrame, path: str, partition_by=("tenant",), order=()) -> DataFrame:
+    """Replace the dataset at ``path`` and read it back, which also works without any rows.
 
     Rows are range-partitioned on the partition columns and ``order`` first,
     so each task writes a contiguous run of partitions (few files), and a
@@ -29,6 +29,7 @@ def write_dataset(df: DataFrame, path: str, partition_by=("tenant",), order=())
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     out = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys) if keys else df
     out.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def append_dataset(df: DataFrame, path: str, partition_by=()) -> None:
@@ -38,66 +39,103 @@ def append_dataset(df: DataFrame, path: str, partition_by=()) -> None:
     w.parquet(path)
 
 
-def read_dataset(spark: SparkSession, path: str, ddl: str | None = None) -> DataFrame | None:
-    """The dataset at ``path``, or an empty frame of ``ddl`` (None) when absent."""
+def read_dataset(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """The dataset at ``path``, or an empty one if nothing was written there yet."""
     try:
-        return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], ddl) if ddl else None
+        return spark.read.schema(ddl).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], ddl)
 
 
-def mark_current(spark: SparkSession, root: str, run_id: str) -> None:
-    """Point readers at a finished run."""
-    spark.createDataFrame([(run_id,)], "run_id string").coalesce(1).write.mode("overwrite").json(f"{root}/CURRENT")
-
-
-def current_run(spark: SparkSession, root: str) -> str | None:
-    df = read_dataset(spark, f"{root}/CURRENT")
-    if df is None:
-        return None
-    row = df.first()
-    return row["run_id"] if row else None
-
-
-def publish_views(spark: SparkSession, dataset: str, listing: DataFrame, columns: dict[str, list[str]] | None = None) -> DataFrame:
-    """Create or replace one catalog view per (schema, view_name) of ``listing``.
+RUNS_DATABASE = "doclayers_runs"
 
-    Each view selects its rows from the written, partitioned dataset, so a
-    view read prunes to its own partition. Only the list of view names is
-    collected to the driver.
+#: Per dataset, the columns of its rows that all published objects share.
+SHARED = {
+    "tables": {"object_name": "table_name", "doc_id": "_id"},
+    "layers": {"object_name": "view_name", "row_id": "gid1", "doc_id": "_id", "designation": "designation", "geom": "geom", "fields": "attributes"},
+    "children": {"object_name": "view_name", "row_id": "gid", "doc_id": "_id", "position": "position", "fields": "element"},
+    "grandchildren": {"object_name": "view_name", "row_id": "gid", "parent_id": "parent_id", "position": "position", "fields": "element"},
+}
+TYPES = {
+    "object_name": "string", "row_id": "bigint", "doc_id": "string", "parent_id": "string", "position": "int",
+    "designation": "string", "geom": "string", "fields": "map<string,string>",
+}
+
+#: Where a published column comes from, if not from the object's own fields.
+ROW_COLUMNS = {
+    "tables": {"_id": "doc_id"},
+    "layers": {"gid1": "row_id", "_id": "doc_id", "designation": "designation", "geom": "geom"},
+    "children": {"gid": "row_id", "_id": "doc_id", "position": "position"},
+    "grandchildren": {"gid": "row_id", "position": "position"},
+}
+
+
+def current_view(root: str) -> str:
+    """The view that names the finished run of an output root."""
+    return f"`{RUNS_DATABASE}`.`current_{_digest(root)}`"
+
+
+def finished_run(spark: SparkSession, datasets: dict[str, str], schemas: dict) -> str:
+    """SQL over the written datasets of a run, one row per row of a published object."""
+    parts = []
+    for kind, path in datasets.items():
+        table = register_dataset(spark, path, schemas[kind], ("tenant", SHARED[kind]["object_name"]))
+        shared = {name: _name(column) for name, column in SHARED[kind].items()}
+        if kind == "tables":
+            values = [f"{_text(c)}, {_name(c)}" for c in schemas[kind].fieldNames() if c not in ("tenant", "table_name", "database", "doc_id")]
+            shared["fields"] = f"map({', '.join(values)})"
+        columns = ", ".join(f"CAST({shared.get(name, 'NULL')} AS {kind_of}) AS {name}" for name, kind_of in TYPES.items())
+        parts.append(f"SELECT tenant, {_text(kind)} AS dataset, {columns} FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+def publish(spark: SparkSession, root: str, schemas_of_tenants: list[str], objects: list, run: str) -> None:
+    """Describes every object to readers, then switches them all to ``run`` at once.
+
+    ``objects`` are rows ``(schema_name, tenant, object_name, dataset, columns,
+    comment)``. An object that a run no longer has keeps its view, which is then
+    empty. Columns new in this run read as NULL until the switch.
     """
-    table = register_dataset(spark, dataset)
-    views = listing.select("schema_name", "tenant", "view_name").distinct().collect()
-    for schema in sorted({v["schema_name"] for v in views}):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}`")
-    for v in views:
-        cols = ", ".join(f"`{c}`" for c in (columns or {}).get(v["view_name"], ["*"])) if columns else "*"
+    current = current_view(root)
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {current} AS {run}")
+    for schema in schemas_of_tenants:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(schema)}")
+    for o in objects:
+        named = ROW_COLUMNS[o["dataset"]]
+        if o["dataset"] == "grandchildren":
+            named = named | {c: "parent_id" for c in o["columns"][1:2]}
+        columns = ", ".join(f"{named.get(c) or f'fields[{_text(c)}]'} AS {_name(c)}" for c in dict.fromkeys(o["columns"]))
         spark.sql(
-            f"CREATE OR REPLACE VIEW `{v['schema_name']}`.`{v['view_name']}` AS "
-            f"SELECT {cols} FROM {table} "
-            f"WHERE tenant = '{_quote(v['tenant'])}' AND view_name = '{_quote(v['view_name'])}'"
+            f"CREATE OR REPLACE VIEW {_name(o['schema_name'])}.{_name(o['object_name'])} COMMENT {_text(o['comment'] or '')} AS "
+            f"SELECT {columns} FROM {current} WHERE dataset = {_text(o['dataset'])} "
+            f"AND tenant = {_text(o['tenant'])} AND object_name = {_text(o['object_name'])}"
         )
-    return listing
+    spark.sql(f"CREATE OR REPLACE VIEW {current} AS {run}")
 
 
-RUNS_DATABASE = "doclayers_runs"
+def register_dataset(spark: SparkSession, path: str, schema, partition_by) -> str:
+    """Registers a written dataset as an external catalog table."""
+    table = f"`{RUNS_DATABASE}`.`ds_{_digest(path)}`"
+    columns = ", ".join(f"{_name(f.name)} {f.dataType.simpleString()}" for f in schema)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{RUNS_DATABASE}`")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
+        f"PARTITIONED BY ({', '.join(map(_name, partition_by))}) LOCATION {_text(path)}"
+    )
+    # The catalog tracks partitions: register the written ones in one listing.
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    return table
 
 
-def register_dataset(spark: SparkSession, dataset: str) -> str:
-    """Register a written dataset as an external catalog table, once per path.
+def _digest(path: str) -> str:
+    return hashlib.sha1(path.encode()).hexdigest()[:16]
 
-    Views then read through the catalog table, whose file listing is resolved
-    once instead of once per view.
-    """
-    name = "ds_" + hashlib.sha1(dataset.encode()).hexdigest()[:16]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{RUNS_DATABASE}`")
-    qualified = f"`{RUNS_DATABASE}`.`{name}`"
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{_quote(dataset)}'")
-    # The catalog tracks partitions: register the written ones in one listing.
-    spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
-    return qualified
+
+def _name(s: str) -> str:
+    return "`" + s.replace("`", "``") + "`"
 
 
-def _quote(s: str) -> str:
-    return s.replace("\\", "\\\\").replace("'", "\\'")
+def _text(s: str) -> str:
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -181,6 +181,37 @@ def test_nightly_refresh_twice(spark, base):
     assert got[("demo", "vanished")] == ("table", 0)
     assert got[("demo", "v_desordreobservationsphotos")] == ("grandchild", 2)
     assert spark.table("digue_demo_obj.v_desordre_m").count() == 2
+    assert spark.table("digue_demo_obj.vanished").count() == 0
+    assert spark.table("digue_demo_obj.desordre").count() == got[("demo", "desordre")][1]
+
+
+def test_relations_can_be_followed_in_published_views(spark, base):
+    from doclayers.plans.nightly import nightly_refresh
+
+    nightly_refresh(spark, base, tempfile.mkdtemp(prefix="refresh-", dir="/tmp"))
+    layer = spark.table("digue_demo_obj.v_desordre_l").select("_id").distinct()
+    child = spark.table("digue_demo_obj.v_desordreobservations")
+    photos = spark.table("digue_demo_obj.v_desordreobservationsphotos")
+    assert "urgenceid" not in child.columns
+    assert {r["urgence"] for r in child.collect()} == {"Haute", None}
+    met = layer.join(child, "_id").join(photos, child["id"] == photos["idv_desordreobservations"])
+    assert met.count() == 2
+
+
+def test_a_stopped_run_leaves_the_last_one_readable(spark, base, monkeypatch):
+    from doclayers.plans import nightly
+
+    out = tempfile.mkdtemp(prefix="refresh-", dir="/tmp")
+    nightly.nightly_refresh(spark, base, out)
+    before = rows(spark.table("digue_demo_obj.v_desordre_l"), "gid1", "_id", "designation")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(nightly, "write_children", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        nightly.nightly_refresh(spark, base, out)
+    assert rows(spark.table("digue_demo_obj.v_desordre_l"), "gid1", "_id", "designation") == before
 
 
 def test_observation_urgency_counts(spark, base):
