@@ -35,8 +35,11 @@ def new_run(root: str, run_ts: str) -> str:
 
 def write_class_tables(r: Refresh, run_dir: str) -> dict[str, DataFrame]:
     sinks.write_dataset(outputs.rejected_documents(r), f"{run_dir}/rejected", ("tenant",))
+    values = F.create_map(*[x for n in r.names for x in (F.lit(n), F.col(n))])
+    # Few of the model's columns belong to a class: a map keeps the published views quick to resolve.
+    tables = r.rows.select("tenant", "database", "table_name", "_id", F.map_filter(values, lambda k, v: v.isNotNull()).alias("fields"))
     return {
-        "tables": sinks.write_dataset(r.rows.drop("columns"), f"{run_dir}/tables", ("tenant", "table_name"), ("_id",)),
+        "tables": sinks.write_dataset(tables, f"{run_dir}/tables", ("tenant", "table_name"), ("_id",)),
         "refresh_plan": sinks.write_dataset(outputs.full_refresh_plan(r), f"{run_dir}/refresh_plan", ("tenant",)),
     }
 

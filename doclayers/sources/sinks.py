@@ -53,7 +53,7 @@ RUNS_DATABASE = "doclayers_runs"
 
 #: Per dataset, the columns of its rows that all published objects share.
 SHARED = {
-    "tables": {"object_name": "table_name", "doc_id": "_id"},
+    "tables": {"object_name": "table_name", "doc_id": "_id", "fields": "fields"},
     "layers": {"object_name": "view_name", "row_id": "gid1", "doc_id": "_id", "designation": "designation", "geom": "geom", "fields": "attributes"},
     "children": {"object_name": "view_name", "row_id": "gid", "doc_id": "_id", "position": "position", "fields": "element"},
     "grandchildren": {"object_name": "view_name", "row_id": "gid", "parent_id": "parent_id", "position": "position", "fields": "element"},
@@ -83,9 +83,6 @@ def finished_run(spark: SparkSession, datasets: dict[str, str], schemas: dict) -
     for kind, path in datasets.items():
         table = register_dataset(spark, path, schemas[kind], ("tenant", SHARED[kind]["object_name"]))
         shared = {name: _name(column) for name, column in SHARED[kind].items()}
-        if kind == "tables":
-            values = [f"{_text(c)}, {_name(c)}" for c in schemas[kind].fieldNames() if c not in ("tenant", "table_name", "database", "doc_id")]
-            shared["fields"] = f"map({', '.join(values)})"
         columns = ", ".join(f"CAST({shared.get(name, 'NULL')} AS {kind_of}) AS {name}" for name, kind_of in TYPES.items())
         parts.append(f"SELECT tenant, {_text(kind)} AS dataset, {columns} FROM {table}")
     return " UNION ALL ".join(parts)
