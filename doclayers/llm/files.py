@@ -8,6 +8,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyarrow import fs
+from pyspark.sql import DataFrame
+
+#: Readers of more files than this take several each.
+MAX_READERS = 20_000
 
 
 def _place(uri: str) -> tuple[fs.FileSystem, str]:
@@ -31,6 +35,15 @@ def new_file(uri: str) -> Iterator:
     system.move(partial, path)
 
 
+def spread(rows: DataFrame, readers: int) -> DataFrame:
+    """Deals rows that name files, or parts of them, to so many tasks.
+
+    Such rows are small whatever lies behind them. With a given number of
+    partitions Spark doesn't merge them into one task for their size.
+    """
+    return rows.repartition(max(1, min(readers, MAX_READERS)))
+
+
 def open_file(uri: str):
     """A seekable stream of an existing file."""
     system, path = _place(uri)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from doclayers.llm import rans
-from doclayers.llm.files import new_file, open_file
+from doclayers.llm.files import new_file, open_file, spread
 from doclayers.llm.tokenizing import MAX_REMEMBERED, cuts_at_spaces, load, pieces
 from doclayers.staging import stage
 
@@ -231,6 +231,7 @@ def read_token_files(files: DataFrame, with_ids: bool = True) -> DataFrame:
 
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     placed = files.select("file", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("start"))
-    segments = placed.repartition("file").mapInArrow(list_segments, "file string, offset long, length long, start long")
+    n_files, n_ids = files.agg(F.count("*"), F.coalesce(F.sum("n_ids"), F.lit(0))).first()
+    segments = spread(placed, n_files).mapInArrow(list_segments, "file string, offset long, length long, start long")
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
-    return segments.repartition("file", "offset").mapInArrow(read, schema)
+    return spread(segments, n_files + n_ids // SEGMENT_IDS).mapInArrow(read, schema)

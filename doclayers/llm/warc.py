@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from doclayers.llm.files import new_file, open_file
+from doclayers.llm.files import new_file, open_file, spread
 from doclayers.staging import stage
 
 MIN_REVISIT_BYTES = 1000
@@ -238,4 +238,4 @@ def read_archives(files: DataFrame, payloads: bool = True) -> DataFrame:
                     if rows:
                         yield pa.RecordBatch.from_pylist(rows, arrow)
 
-    return files.select("file").repartition("file").mapInArrow(read, schema)
+    return spread(files.select("file"), files.count()).mapInArrow(read, schema)
