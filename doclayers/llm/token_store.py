@@ -52,9 +52,9 @@ def byte_level_encoder(definition: str):
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
     def learn(new: set[str]) -> None:
-        # Pieces without white space or special strings start with the only token
-        # that has a space in it, so many can be encoded at once and told apart.
-        plain = [p for p in new if p and len(p.split()) == 1 and p == p.strip() and not any(s in p for s in special)]
+        # Pieces without spaces or special strings start with the only token that
+        # has a space in it, so many can be encoded at once and told apart.
+        plain = [p for p in new if p and " " not in p and p == p.strip() and not any(s in p for s in special)]
         for i in range(0, len(plain), 2000):
             some = plain[i : i + 2000]
             coded = ids(" " + " ".join(some))
