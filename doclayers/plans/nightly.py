@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doclayers.plans import outputs
+from doclayers.plans import outputs, reports
 from doclayers.plans.refresh import Refresh
 from doclayers.sources import sinks
 
@@ -56,11 +56,12 @@ def write_children(r: Refresh, run_dir: str) -> dict[str, DataFrame]:
     }
 
 
-def publish(r: Refresh, root: str, run_dir: str, written: dict[str, DataFrame], run_ts: str) -> DataFrame:
+def publish(r: Refresh, root: str, run_dir: str, written: dict[str, DataFrame], run_ts: str, complete: bool = False) -> DataFrame:
     """Switches readers to the written datasets; returns a row per published object.
 
     Class tables carry their provenance as a comment, other objects their
     creation date. Classes that no longer occur get an empty table.
+    A ``complete`` run, with all layers and nested tables, then drops the views that it no longer has.
     """
     kinds = [k for k in COLUMNS if k in written]
     listed = None
@@ -71,8 +72,8 @@ def publish(r: Refresh, root: str, run_dir: str, written: dict[str, DataFrame],
         listed = columns if listed is None else listed.unionByName(columns)
     made = F.lit(f"Cree le {run_ts[:10]}")
     if "refresh_plan" in written:
-        vanished = written["refresh_plan"].filter("loaded_rows = 0").select(
-            "tenant", F.col("table_name").alias("object_name"), F.array(F.lit("_id")).alias("columns"), F.lit("tables").alias("dataset")
+        vanished = written["refresh_plan"].filter("loaded_rows = 0").join(reports.table_columns(r, run_ts), ["tenant", "table_name"]).select(
+            "tenant", F.col("table_name").alias("object_name"), F.col("columns.name").alias("columns"), F.lit("tables").alias("dataset")
         )
         notes = outputs.table_provenance(r, run_ts[:10]).groupBy("tenant", F.col("table_name").alias("object_name")).agg(
             F.array_join(F.array_sort(F.collect_set("comment")), "; ").alias("comment")
@@ -88,9 +89,12 @@ def publish(r: Refresh, root: str, run_dir: str, written: dict[str, DataFrame],
         f"{run_dir}/objects",
     )
     # Names of objects and their columns are metadata; no data rows reach the driver.
-    tenants = r.pairs.select(r.settings.schema_name(F.col("tenant")).alias("s")).distinct().collect()
+    tenants = sorted(t["s"] for t in r.pairs.select(r.settings.schema_name(F.col("tenant")).alias("s")).distinct().collect())
+    named = objects.collect()
     run = sinks.finished_run(r.spark, {k: f"{run_dir}/{k}" for k in kinds}, {k: written[k].schema for k in kinds})
-    sinks.publish(r.spark, root, sorted(t["s"] for t in tenants), objects.collect(), run)
+    sinks.publish(r.spark, root, tenants, named, run)
+    if complete:
+        sinks.drop_outdated_views(r.spark, tenants, {(o["schema_name"], o["object_name"]) for o in named})
     return objects
 
 
@@ -118,7 +122,8 @@ def nightly_refresh(spark: SparkSession, base_dir: str, output_root: str | None
     run_dir = new_run(root, run_ts)
     written = write_class_tables(r, run_dir) | write_layers(r, run_dir) | write_children(r, run_dir)
     sinks.write_dataset(outputs.relation_graph(r), f"{run_dir}/relations", ("tenant",))
-    publish(r, root, run_dir, written, run_ts)
+    sinks.write_dataset(reports.table_columns(r, run_ts), f"{run_dir}/table_columns")
+    publish(r, root, run_dir, written, run_ts, complete=True)
     sinks.append_dataset(outputs.run_log(r, run_ts), f"{root}/run_log", ("run_day",))
     register_missing(spark, r, root)
     return summary(written)
@@ -145,12 +150,41 @@ def build_and_publish_layers(spark: SparkSession, base_dir: str, output_root: st
 
 def publish_views(spark: SparkSession, base_dir: str, output_root: str | None = None, run_ts: str = RUN_TS) -> DataFrame:
     """Write layers, child and grandchild tables, publish them and list the views."""
-    root = (output_root or sinks.default_output_root(spark)) + "/views"
+    objects = _publish_all_views(Refresh.load(spark, base_dir), output_root, run_ts)
+    return objects.select("tenant", "schema_name", F.col("object_name").alias("view_name"), "dataset")
+
+
+def drop_outdated_views(spark: SparkSession, base_dir: str, output_root: str | None = None, run_ts: str = RUN_TS) -> DataFrame:
+    """Publish all views, drop those no longer produced, and list them from the catalog of the last run."""
+    r = Refresh.load(spark, base_dir)
+    _publish_all_views(r, output_root, run_ts)
+    return reports.outdated_views(r)
+
+
+def write_table_columns(spark: SparkSession, base_dir: str, output_root: str | None = None, run_ts: str = RUN_TS) -> DataFrame:
+    """Write and publish the class tables and store the list of their columns; returns the list."""
+    root = (output_root or sinks.default_output_root(spark)) + "/tables_only"
     r = Refresh.load(spark, base_dir)
+    run_dir = new_run(root, run_ts)
+    publish(r, root, run_dir, write_class_tables(r, run_dir), run_ts)
+    listed = sinks.write_dataset(reports.table_columns(r, run_ts), f"{run_dir}/table_columns")
+    return listed.select("tenant", "table_name", "columns", "run_time")
+
+
+def publish_observations(spark: SparkSession, base_dir: str, output_root: str | None = None, run_ts: str = RUN_TS) -> DataFrame:
+    """Write the observations of all tenants, publish them as one table and return them."""
+    run_dir = new_run((output_root or sinks.default_output_root(spark)) + "/observations", run_ts)
+    rows = reports.observation_table(Refresh.load(spark, base_dir))
+    written = sinks.write_dataset(rows, f"{run_dir}/observations", ("tenant",), ("table_name", "_id"))
+    sinks.publish_table(spark, "observations", f"{run_dir}/observations", written.schema, ("tenant",))
+    return written.select(*rows.columns)
+
+
+def _publish_all_views(r: Refresh, output_root: str | None, run_ts: str) -> DataFrame:
+    root = (output_root or sinks.default_output_root(r.spark)) + "/views"
     stop_on_conflicts(r)
     run_dir = new_run(root, run_ts)
-    objects = publish(r, root, run_dir, write_layers(r, run_dir) | write_children(r, run_dir), run_ts)
-    return objects.select("tenant", "schema_name", F.col("object_name").alias("view_name"), "dataset")
+    return publish(r, root, run_dir, write_layers(r, run_dir) | write_children(r, run_dir), run_ts, complete=True)
 
 
 def build_and_publish_children(spark: SparkSession, base_dir: str, output_root: str | None = None, run_ts: str = RUN_TS) -> DataFrame:

@@ -19,11 +19,12 @@ BASE_TABLE = "BASE TABLE"
 
 
 def catalog_base_tables(r: Refresh) -> DataFrame:
-    """(tenant, table_name, column_name) of base tables in registered tenant schemas."""
+    """(tenant, table_name, column_name, data_type) of base tables in registered tenant schemas."""
     pairs = r.pairs.select("tenant").distinct().withColumn("table_schema", r.settings.schema_name(F.col("tenant")))
     cat = r.inputs.target_catalog.filter(F.col("table_type") == BASE_TABLE)
     return cat.join(F.broadcast(pairs), "table_schema").select(
-        "tenant", F.lower(F.col("table_name")).alias("table_name"), F.lower(F.col("column_name")).alias("column_name")
+        "tenant", F.lower(F.col("table_name")).alias("table_name"), F.lower(F.col("column_name")).alias("column_name"),
+        "data_type",
     )
 
 
@@ -48,7 +49,7 @@ def new_classes(r: Refresh) -> DataFrame:
 
 
 def schema_drift(r: Refresh) -> DataFrame:
-    cat = catalog_base_tables(r)
+    cat = catalog_base_tables(r).drop("data_type")
     model_cols = r.class_columns.select("table_name", F.explode("columns").alias("column_name"))
     tables = cat.select("tenant", "table_name").distinct().join(
         r.class_columns.select("table_name"), "table_name", "left_semi"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from doclayers.functions import wkt
 from doclayers.operators import documents as docs
 from doclayers.operators import enrich, geometry, model, profile, relations
-from doclayers.plans import outputs
+from doclayers.plans import outputs, reports
 from doclayers.plans.refresh import Refresh
 from doclayers.sources import couch
 from doclayers.sources.tables import read_table
@@ -268,6 +268,18 @@ def layer_measures_by_system(spark, base_dir):
     return outputs.layer_measures_by_system(_r(spark, base_dir))
 
 
+def layer_extent(spark, base_dir):
+    return reports.layer_extent(_r(spark, base_dir))
+
+
+def defect_urgency_map(spark, base_dir):
+    return reports.defect_urgency_map(_r(spark, base_dir))
+
+
+def undecoded_values(spark, base_dir):
+    return reports.undecoded_values(_r(spark, base_dir))
+
+
 # -- nested ---------------------------------------------------------------------
 
 

@@ -93,7 +93,7 @@ def publish(spark: SparkSession, root: str, schemas_of_tenants: list[str], objec
 
     ``objects`` are rows ``(schema_name, tenant, object_name, dataset, columns,
     comment)``. An object that a run no longer has keeps its view, which is then
-    empty. Columns new in this run read as NULL until the switch.
+    empty, until ``drop_outdated_views``. Columns new in this run read as NULL until the switch.
     """
     current = current_view(root)
     spark.sql(f"CREATE VIEW IF NOT EXISTS {current} AS {run}")
@@ -112,6 +112,22 @@ def publish(spark: SparkSession, root: str, schemas_of_tenants: list[str], objec
     spark.sql(f"CREATE OR REPLACE VIEW {current} AS {run}")
 
 
+def drop_outdated_views(spark: SparkSession, schemas: list[str], produced: set[tuple[str, str]]) -> None:
+    """Drops the layer and nested views (``v_...``) of tenant schemas that are not among ``produced``."""
+    known = {(schema.lower(), name.lower()) for schema, name in produced}
+    for schema in schemas:
+        for view in spark.sql(f"SHOW VIEWS IN {_name(schema)} LIKE 'v_*'").collect():
+            if not view["isTemporary"] and (schema.lower(), view["viewName"]) not in known:
+                spark.sql(f"DROP VIEW {_name(schema)}.{_name(view['viewName'])}")
+
+
+def publish_table(spark: SparkSession, name: str, path: str, schema, partition_by) -> None:
+    """Switches the readers of ``doclayers.<name>`` to a written dataset."""
+    table = register_dataset(spark, path, schema, partition_by)
+    spark.sql("CREATE DATABASE IF NOT EXISTS doclayers")
+    spark.sql(f"CREATE OR REPLACE VIEW doclayers.{_name(name)} AS SELECT * FROM {table}")
+
+
 def register_dataset(spark: SparkSession, path: str, schema, partition_by) -> str:
     """Registers a written dataset as an external catalog table."""
     table = f"`{RUNS_DATABASE}`.`ds_{_digest(path)}`"
