@@ -155,18 +155,22 @@ def _compare_blocks(batches):
     """Pairs of alike members of different components, within runs of equal ``(band, low, high)``.
 
     The rows arrive sorted by those columns and ``block``. A run holds two blocks, or one block with itself.
+    A pair that shares several bands is told in the first of them only.
     """
 
     def pairs(rows: pa.Table) -> pa.RecordBatch:
         block = rows.column("block").to_numpy()
         component = rows.column("component").combine_chunks().dictionary_encode().indices.to_numpy()
         marks = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint8).reshape(-1, MINIMA)
+        bands = rows.column("bands").combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+        here = rows.column("band")[0].as_py()
         split = int(np.searchsorted(block, block[0], "right"))
         left, right = [], []
         for i in range(split):
             j = np.arange(split if split < len(block) else i + 1, len(block))
             j = j[component[j] != component[i]]
             j = j[_alike(marks[j], marks[i])]
+            j = j[bands[i][(bands[j] == bands[i]).argmax(axis=1)] == here]
             left.extend([i] * len(j))
             right.extend(j)
         ids = rows.column("id").combine_chunks()
@@ -248,16 +252,15 @@ def _block_pairs(mixed: DataFrame) -> DataFrame:
     """All alike pairs ``(a, b)`` of different components within a bucket."""
     blocks = F.ceil(F.col("size") / BLOCK)
     dealt = (
-        mixed.select("band", "id", "component", "signature", F.pmod(F.xxhash64("id"), blocks).alias("block"), blocks.alias("blocks"))
+        mixed.select("band", "id", "component", "signature", "bands", F.pmod(F.xxhash64("id"), blocks).alias("block"), blocks.alias("blocks"))
         .select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
-        .select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id", "component", "signature")
+        .select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id", "component", "signature", "bands")
     )
     return (
         dealt.repartition("band", "low", "high")
         .sortWithinPartitions("band", "low", "high", "block")
         .mapInArrow(_compare_blocks, _pair_schema(mixed.schema["id"].dataType))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
     )
 
 
@@ -292,7 +295,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     shared = buckets.groupBy("band").agg(F.min("id").alias("hub"), F.count("*").alias("size")).where("size > 1")
     members = stage(buckets.join(shared, "band"), "members")
     signatures = stage(
-        leaders.join(members.select(F.col("id").alias("_id")).distinct(), F.col("id") == F.col("_id"), "left_semi").select("id", "signature"),
+        leaders.join(members.select(F.col("id").alias("_id")).distinct(), F.col("id") == F.col("_id"), "left_semi").select("id", "signature", "bands"),
         "signatures",
     )
 
