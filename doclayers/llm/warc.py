@@ -4,7 +4,7 @@ Each record is a gzip member of its own. Pages with the payload of another page
 are written as revisits that refer to it.
 
 The reader checks every record: the member's own checksum, the version line, the
-content length and the payload digest. After a failed check it searches the
+content length and the payload digest, if its algorithm is known. After a failed check it searches the
 following bytes for the next member or version line that begins a valid record,
 goes on from there, and reports the bytes between as a gap.
 """
@@ -31,6 +31,8 @@ CHUNK = 1 << 20
 MEMBER, VERSION = b"\x1f\x8b\x08", b"WARC/1."
 _START = re.compile(re.escape(MEMBER) + b"|" + re.escape(VERSION))
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+#: Algorithms of payload digests, by their labels without hyphens.
+DIGESTS = ("md5", "sha1", "sha224", "sha256", "sha384", "sha512")
 RECORD = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long"
 
 
@@ -136,8 +138,30 @@ def _read_plain(f, at: int) -> tuple[bytes, int]:
     return f.read(size), at + size
 
 
+def stated_digest(field: str) -> tuple[str, bytes] | None:
+    """Algorithm and value of a digest like ``sha1:...`` in hexadecimal, base32 or base64; None if the algorithm is unknown.
+
+    A value that can't be read is empty. A digest without a label is taken for SHA-1 if it has the length of one.
+    """
+    label, labelled, value = field.rpartition(":")
+    name, value = label.strip().lower().replace("-", "") if labelled else "sha1", value.strip().rstrip("=")
+    if name not in DIGESTS:
+        return None
+    size = hashlib.new(name, usedforsecurity=False).digest_size
+    try:
+        if len(value) == 2 * size:
+            return name, bytes.fromhex(value)
+        if len(value) == -(-size * 8 // 5):
+            return name, base64.b32decode(value + "=" * (-len(value) % 8), casefold=True)
+        if len(value) == -(-size * 4 // 3):
+            return name, base64.b64decode(value + "=" * (-len(value) % 4), altchars=b"-_" if re.search("[-_]", value) else None, validate=True)
+    except ValueError:
+        pass
+    return (name, b"") if labelled else None
+
+
 def parse_record(data: bytes) -> dict:
-    """The fields of a record and its payload."""
+    """The fields of a record and its payload; ``payload_digest`` is the stated one in hexadecimal."""
     head, _, rest = data.partition(b"\r\n\r\n")
     lines = head.decode("utf-8", "replace").split("\r\n")
     if not lines[0].startswith(VERSION.decode()):
@@ -146,11 +170,11 @@ def parse_record(data: bytes) -> dict:
     if not fields.get("content-length", "").isdigit() or len(rest) != int(fields["content-length"]) + 4 or rest[-4:] != b"\r\n\r\n":
         raise Damaged("the content length is wrong")
     http, _, payload = rest[:-4].partition(b"\r\n\r\n")
-    kind, digest = fields.get("warc-type"), fields.get("warc-payload-digest", "").removeprefix("sha1:")
+    kind, digest = fields.get("warc-type"), stated_digest(fields.get("warc-payload-digest", ""))
     size = len(payload)
     if kind == "revisit" and (told := re.search(rb"(?im)^content-length:\s*(\d+)\s*$", http + b"\r\n")):
         size = int(told[1])
-    if kind == "response" and digest and base64.b32encode(hashlib.sha1(payload, usedforsecurity=False).digest()).decode() != digest:
+    if kind == "response" and digest and hashlib.new(digest[0], payload, usedforsecurity=False).digest() != digest[1]:
         raise Damaged("the payload digest is wrong")
     page = re.compile(r"<urn:page:(-?\d+)>")
     number = lambda name: int(m[1]) if (m := page.fullmatch(fields.get(name, ""))) else None
@@ -159,7 +183,7 @@ def parse_record(data: bytes) -> dict:
         "url": fields.get("warc-target-uri"),
         "record_type": kind,
         "refers_to": number("warc-refers-to"),
-        "payload_digest": base64.b32decode(digest).hex() if len(digest) == 32 else None,
+        "payload_digest": digest[1].hex() or None if digest else None,
         "payload_bytes": size,
         "payload": payload if kind == "response" else None,
     }
