@@ -172,7 +172,7 @@ def add_documents(index: LineIndex, docs: DataFrame, doc_id: str = "doc_id", tex
     keys = new.select("key").distinct()
     maybe = _per_shard(index.filters, index.shards, keys, PROBE)
     known = stage(index.references.join(maybe, "key", "left_semi"), "known")
-    fresh = keys.join(known.select("key"), "key", "left_anti").withColumn("new", F.lit(True))
+    fresh = keys.join(known.select("key").distinct(), "key", "left_anti").withColumn("new", F.lit(True))
     references = index.references.unionByName(new.join(known, ["key", "doc"], "left_anti"))
     return LineIndex(stage(references, "references"), _changed(index.filters, index.shards, fresh), index.shards)
 

@@ -75,7 +75,9 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def line_deduplicated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many lines every document loses to others, and the digest of what is left."""
     docs = read_table(spark, sf_dir, "documents")
-    cleaned = line_dedup.drop_repeated_lines(docs, line_dedup.new_index(docs))
+    later = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 1  # the index grows by these, as it does when documents arrive
+    index = line_dedup.add_documents(line_dedup.new_index(docs.where(~later)), docs.where(later))
+    cleaned = line_dedup.drop_repeated_lines(docs, index)
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
