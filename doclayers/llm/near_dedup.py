@@ -10,10 +10,12 @@ form components. The steps:
 2. Documents with equal sets are one class; only its first document goes on.
 3. In every band's bucket the members are held against one hub. Signatures sort
    out chance meetings, then full shingle sets confirm. Buckets of thousands of
-   copies fall together here with one link for each.
+   copies fall together here with one link for each. At a similarity of 0.75
+   signatures sort out three pairs in a million that are similar; bands and
+   signatures together miss eight in a million.
 4. Members of one bucket that are still in different components are held
    against further hubs, then against everything else in the bucket, in blocks of
-   bounded size, so no link is lost.
+   bounded size, so no pair of a bucket is left out.
 5. Components are found by alternating large-star and small-star.
 """
 
@@ -36,8 +38,8 @@ MINIMA = BANDS * ROWS
 BLOCK = 512
 #: Further hubs for the members of mixed buckets, in one of so many bands.
 HUBS, HUB_BANDS = 8, 4
-#: Share of equal one-byte minima below which a pair can't be similar: four standard deviations under 0.75.
-MIN_SIGNATURE = 0.6
+#: Share of equal one-byte minima below which a pair counts as unlike. At a similarity of 0.75 this misses fewer pairs than the bands do.
+MIN_SIGNATURE = 0.57
 
 _random = np.random.default_rng(20)
 
