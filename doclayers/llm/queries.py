@@ -14,6 +14,8 @@ from doclayers.llm import (
     mixing,
     near_dedup,
     quality,
+    ranked_search,
+    simhash,
     token_counts,
     token_store,
     url_filter,
@@ -105,3 +107,13 @@ def stored_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     files = token_store.write_token_files(docs, new_folder(spark, "token-ids"), tokenizer_path())
     return token_store.read_token_files(files, with_ids=False)
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fingerprint of every document and the component of those with nearly equal ones."""
+    return simhash.similar_documents(read_table(spark, sf_dir, "documents"))
+
+
+def best_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.best_documents(read_table(spark, sf_dir, "benchmark"), read_table(spark, sf_dir, "documents"))

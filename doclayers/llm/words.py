@@ -1,7 +1,10 @@
-"""Words and word shingles as native column expressions."""
+"""Words and word shingles as native column expressions, and long texts in pieces."""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,3 +38,16 @@ def shingle_rows(docs: DataFrame, keys: list[str], text: str, n: int, pattern: s
         .where(F.col("at") <= F.size("_words") - n)
         .select(*keys, "at", F.xxhash64("_word", *run).alias("shingle"))
     )
+
+
+_SPACE = re.compile(rb"[\x20\x09-\x0D]")
+
+
+def pieces(text: bytes, size: int = 1 << 20) -> Iterator[bytes]:
+    """A text cut at white space, so that the words of long ones never lie in memory together."""
+    at = 0
+    while at < len(text):
+        cut = _SPACE.search(text, at + size)
+        end = cut.start() if cut else len(text)
+        yield text[at:end]
+        at = end
