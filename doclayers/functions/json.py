@@ -41,8 +41,9 @@ def _opens_with(text: Column, bracket: str) -> Column:
 
 def is_object(text: Column) -> Column:
     """Whether the whole text is one JSON object, with nothing after it and no single quotes."""
-    closed = F.from_json(F.concat(F.lit('{"object":'), text, F.lit(',"closed":1}')), "closed int", {"allowSingleQuotes": "false"})
-    return F.coalesce(_opens_with(text, "{") & (closed["closed"] == 1), F.lit(False))
+    # As the first of two elements: whatever follows the object adds elements or breaks the array.
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',"end"]')), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce(_opens_with(text, "{") & (F.size(pair) == 2) & (F.get(pair, 1) == "end"), F.lit(False))
 
 
 def _looks_like_object(text: Column) -> Column:

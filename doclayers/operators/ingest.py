@@ -9,7 +9,7 @@ a pruned read, and per-class schemas never multiply the plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,8 +34,8 @@ def model_column_names(class_columns: DataFrame) -> list[str]:
     return sorted({r["c"] for r in rows} | {"_id"})
 
 
-def class_rows(loaded: DataFrame, class_columns: DataFrame, names: list[str]) -> DataFrame:
-    """Wide class rows of loaded documents.
+def class_rows(loaded: DataFrame, class_columns: DataFrame, names: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
+    """Wide class rows of loaded documents, with the columns ``keep`` of the documents.
 
     The folded document is parsed once against a struct of every model column
     (all strings: strings as themselves, other JSON as text; of keys equal
@@ -60,10 +60,17 @@ def class_rows(loaded: DataFrame, class_columns: DataFrame, names: list[str]) ->
         fold_ascii(F.col("doc_id")).alias("_id"),
         "doc_id",
         "columns",
+        *keep,
         *cols,
     )
 
 
+def present_values(names: list[str]) -> Column:
+    """A class row's values by column name, without NULLs."""
+    values = F.create_map(*[x for n in names for x in (F.lit(n), F.col(n))])
+    return F.map_filter(values, lambda k, v: v.isNotNull())
+
+
 def long_rows(rows: DataFrame, names: list[str]) -> DataFrame:
     """(tenant, table_name, _id, column_name, value) for present, non-null values."""
     pairs = F.array(*[F.struct(F.lit(n).alias("k"), F.col(n).alias("v")) for n in names])

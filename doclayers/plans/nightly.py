@@ -2,22 +2,32 @@
 
 Order of work: class tables, rejects and provenance, then geometry layers,
 child and grandchild tables, then relation edges, all into a new folder; then
-readers are switched to it, the run log is appended and missing tenants are
-registered. Summary counts are read back from what was written.
+readers are switched to it and the run log is appended. Summary counts are read back from what was written.
+
+An output root has one registry. The nightly refresh covers the pairs of the input
+registry and those added to it, by ``register_tenant_pairs`` or by a refresh of
+chosen databases.
 """
 
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doclayers.functions.wkb import to_wkb
+from doclayers.operators.ingest import present_values
 from doclayers.plans import outputs, reports
 from doclayers.plans.refresh import Refresh
-from doclayers.sources import sinks
+from doclayers.sources import geoparquet, sinks
+from doclayers.sources.tables import Inputs, read_table
+from doclayers.staging import stage
 
 RUN_TS = "2026-10-01 02:00:00"
+NEW_PAIRS = (("berges_olonne", "olonne"), ("grandval_levees", "grandval"))
+REGISTRY = "database string, tenant string, registered_at timestamp"
 
 #: Columns of the published objects, per written dataset.
 COLUMNS = {
@@ -35,17 +45,21 @@ def new_run(root: str, run_ts: str) -> str:
 
 def write_class_tables(r: Refresh, run_dir: str) -> dict[str, DataFrame]:
     sinks.write_dataset(outputs.rejected_documents(r), f"{run_dir}/rejected", ("tenant",))
-    values = F.create_map(*[x for n in r.names for x in (F.lit(n), F.col(n))])
     # Few of the model's columns belong to a class: a map keeps the published views quick to resolve.
-    tables = r.rows.select("tenant", "database", "table_name", "_id", F.map_filter(values, lambda k, v: v.isNotNull()).alias("fields"))
+    tables = r.rows.select("tenant", "database", "table_name", "_id", present_values(r.names).alias("fields"))
     return {
         "tables": sinks.write_dataset(tables, f"{run_dir}/tables", ("tenant", "table_name"), ("_id",)),
         "refresh_plan": sinks.write_dataset(outputs.full_refresh_plan(r), f"{run_dir}/refresh_plan", ("tenant",)),
     }
 
 
+def binary_layers(r: Refresh) -> DataFrame:
+    """Numbered layer rows whose ``geom`` is in the standard binary format."""
+    return r.layers.withColumn("geom", to_wkb(F.col("geom"), F.col("kind")))
+
+
 def write_layers(r: Refresh, run_dir: str) -> dict[str, DataFrame]:
-    return {"layers": sinks.write_dataset(r.layers, f"{run_dir}/layers", ("tenant", "view_name"), ("gid1",))}
+    return {"layers": sinks.write_dataset(binary_layers(r), f"{run_dir}/layers", ("tenant", "view_name"), ("gid1",))}
 
 
 def write_children(r: Refresh, run_dir: str) -> dict[str, DataFrame]:
@@ -56,7 +70,7 @@ def write_children(r: Refresh, run_dir: str) -> dict[str, DataFrame]:
     }
 
 
-def publish(r: Refresh, root: str, run_dir: str, written: dict[str, DataFrame], run_ts: str, complete: bool = False) -> DataFrame:
+def publish(r: Refresh, run_dir: str, written: dict[str, DataFrame], run_ts: str, complete: bool = False) -> DataFrame:
     """Switches readers to the written datasets; returns a row per published object.
 
     Class tables carry their provenance as a comment, other objects their
@@ -88,13 +102,13 @@ def publish(r: Refresh, root: str, run_dir: str, written: dict[str, DataFrame],
         ),
         f"{run_dir}/objects",
     )
-    # Names of objects and their columns are metadata; no data rows reach the driver.
-    tenants = sorted(t["s"] for t in r.pairs.select(r.settings.schema_name(F.col("tenant")).alias("s")).distinct().collect())
+    # Names of tenants, objects and their columns are metadata; no data rows reach the driver.
+    schemas = r.pairs.select("tenant", r.settings.schema_name(F.col("tenant")).alias("schema_name")).distinct().collect()
+    tenants = {t["schema_name"]: t["tenant"] for t in sorted(schemas)}
     named = objects.collect()
-    run = sinks.finished_run(r.spark, {k: f"{run_dir}/{k}" for k in kinds}, {k: written[k].schema for k in kinds})
-    sinks.publish(r.spark, root, tenants, named, run)
+    sinks.publish(r.spark, tenants, named, {k: written[k] for k in kinds}, run_dir)
     if complete:
-        sinks.drop_outdated_views(r.spark, tenants, {(o["schema_name"], o["object_name"]) for o in named})
+        sinks.drop_outdated_views(r.spark, list(tenants), {(o["schema_name"], o["object_name"]) for o in named})
     return objects
 
 
@@ -114,28 +128,69 @@ def stop_on_conflicts(r: Refresh) -> None:
         raise RuntimeError("refresh stopped: published view names would collide; see view_name_conflicts")
 
 
-def nightly_refresh(spark: SparkSession, base_dir: str, output_root: str | None = None, run_ts: str = RUN_TS) -> DataFrame:
-    """Refresh all registered tenants and return (tenant, object_name, kind, row_count)."""
-    root = output_root or sinks.default_output_root(spark)
-    r = Refresh.load(spark, base_dir)
+def refresh_tenants(r: Refresh, root: str, run_ts: str) -> DataFrame:
+    """Writes everything for the tenants of ``r`` and switches their readers; other tenants stay as they are."""
     stop_on_conflicts(r)
     run_dir = new_run(root, run_ts)
     written = write_class_tables(r, run_dir) | write_layers(r, run_dir) | write_children(r, run_dir)
     sinks.write_dataset(outputs.relation_graph(r), f"{run_dir}/relations", ("tenant",))
     sinks.write_dataset(reports.table_columns(r, run_ts), f"{run_dir}/table_columns")
-    publish(r, root, run_dir, written, run_ts, complete=True)
+    publish(r, run_dir, written, run_ts, complete=True)
     sinks.append_dataset(outputs.run_log(r, run_ts), f"{root}/run_log", ("run_day",))
-    register_missing(spark, r, root)
     return summary(written)
 
 
-def register_missing(spark: SparkSession, r: Refresh, root: str) -> None:
-    """Append registry pairs not yet in the stored registry."""
-    path = f"{root}/registry"
-    stored = sinks.read_dataset(spark, path, "database string, tenant string, registered_at timestamp")
-    new = r.inputs.tenant_registry.groupBy("database", "tenant").agg(F.min("registered_at").alias("registered_at"))
-    missing = new.join(stored.select("database", "tenant"), ["database", "tenant"], "left_anti")
-    sinks.append_dataset(missing, path)
+def nightly_refresh(spark: SparkSession, base_dir: str, output_root: str | None = None, run_ts: str = RUN_TS) -> DataFrame:
+    """Refresh all registered tenants and return (tenant, object_name, kind, row_count).
+
+    Datasets that no reader has used for a day leave the catalog.
+    """
+    root = output_root or sinks.default_output_root(spark)
+    inputs = Inputs.load(spark, base_dir)
+    r = Refresh(replace(inputs, tenant_registry=registry(inputs.tenant_registry, root)))
+    produced = refresh_tenants(r, root, run_ts)
+    sinks.retire_replaced_datasets(spark)
+    return produced
+
+
+def refresh_selected_databases(
+    spark: SparkSession, base_dir: str, pairs=NEW_PAIRS, output_root: str | None = None, run_ts: str = RUN_TS
+) -> DataFrame:
+    """Refresh only the given (database, tenant) pairs, registered or not.
+
+    New pairs join the registry, so the nightly refresh covers them from then on.
+    Returns (database, tenant, object_name, kind, row_count).
+    """
+    root = output_root or sinks.default_output_root(spark)
+    chosen = spark.createDataFrame(sorted(set(pairs)), "database string, tenant string").withColumn("registered_at", F.to_timestamp(F.lit(run_ts)))
+    inputs = Inputs.load(spark, base_dir)
+    r = Refresh(replace(inputs, tenant_registry=chosen))
+    produced = refresh_tenants(r, root, run_ts)
+    register_pairs(chosen, inputs.tenant_registry, root)
+    databases = r.pairs.groupBy("tenant").agg(F.array_join(F.array_sort(F.collect_set("database")), ", ").alias("database"))
+    return produced.join(databases, "tenant").select("database", "tenant", "object_name", "kind", "row_count")
+
+
+def registry(given: DataFrame, root: str) -> DataFrame:
+    """The input registry with the pairs added under ``root``, one row per pair with its first registration.
+
+    Two runs may add a pair at the same time; it still counts once.
+    """
+    added = sinks.read_dataset(given.sparkSession, f"{root}/registry/*", REGISTRY)
+    rows = given.select("database", "tenant", "registered_at").unionByName(added)
+    return rows.groupBy("database", "tenant").agg(F.min("registered_at").alias("registered_at"))
+
+
+def register_pairs(pairs: DataFrame, given: DataFrame, root: str) -> None:
+    """Adds the pairs that neither the input registry nor earlier additions under ``root`` have.
+
+    Every run adds a folder of its own, so runs at the same time don't disturb each other.
+    """
+    known = registry(given, root).select("database", "tenant")
+    new = pairs.select("database", "tenant", "registered_at").dropDuplicates(["database", "tenant"])
+    missing = stage(new.join(known, ["database", "tenant"], "left_anti"), "pairs")
+    if not missing.isEmpty():
+        sinks.append_dataset(missing, f"{root}/registry/{uuid.uuid4().hex}")
 
 
 def build_and_publish_layers(spark: SparkSession, base_dir: str, output_root: str | None = None, run_ts: str = RUN_TS) -> DataFrame:
@@ -144,8 +199,25 @@ def build_and_publish_layers(spark: SparkSession, base_dir: str, output_root: st
     r = Refresh.load(spark, base_dir)
     run_dir = new_run(root, run_ts)
     written = write_layers(r, run_dir)
-    publish(r, root, run_dir, written, run_ts)
-    return written["layers"].select("tenant", "view_name", "gid1", "_id", "designation", "kind", "geom", "attributes")
+    publish(r, run_dir, written, run_ts)
+    return r.layers.select("tenant", "view_name", "gid1", "_id", "designation", "kind", "geom", "attributes")
+
+
+def export_layers(spark: SparkSession, base_dir: str, output_root: str | None = None, run_ts: str = RUN_TS) -> DataFrame:
+    """Write every layer as a GeoParquet dataset with real columns; returns the rows as read back.
+
+    The datasets lie under ``gis/runs/<run>/tenant=<tenant>/view_name=<view>``. Their
+    metadata names the coordinate system, so map software opens them as they are.
+    """
+    r = Refresh.load(spark, base_dir)
+    layers = stage(binary_layers(r), "layers")
+    # Column names of layers are metadata; no data rows reach the driver.
+    used = layers.select("tenant", "view_name", F.explode(F.map_keys("attributes")).alias("name")).groupBy("tenant", "view_name")
+    attributes = {(a["tenant"], a["view_name"]): sorted(a["names"]) for a in used.agg(F.collect_set("name").alias("names")).collect()}
+    run_dir = new_run((output_root or sinks.default_output_root(spark)) + "/gis", run_ts)
+    stage(geoparquet.write_layers(layers, attributes, run_dir, r.settings.srid), "files")
+    rows = sinks.read_dataset(spark, run_dir, "tenant string, view_name string, gid1 long, _id string, geom binary")
+    return rows.select("tenant", "view_name", "gid1", "_id", F.lit(r.settings.srid).alias("srid"), F.col("geom").alias("geom_wkb"))
 
 
 def publish_views(spark: SparkSession, base_dir: str, output_root: str | None = None, run_ts: str = RUN_TS) -> DataFrame:
@@ -166,7 +238,7 @@ def write_table_columns(spark: SparkSession, base_dir: str, output_root: str | N
     root = (output_root or sinks.default_output_root(spark)) + "/tables_only"
     r = Refresh.load(spark, base_dir)
     run_dir = new_run(root, run_ts)
-    publish(r, root, run_dir, write_class_tables(r, run_dir), run_ts)
+    publish(r, run_dir, write_class_tables(r, run_dir), run_ts)
     listed = sinks.write_dataset(reports.table_columns(r, run_ts), f"{run_dir}/table_columns")
     return listed.select("tenant", "table_name", "columns", "run_time")
 
@@ -184,7 +256,7 @@ def _publish_all_views(r: Refresh, output_root: str | None, run_ts: str) -> Data
     root = (output_root or sinks.default_output_root(r.spark)) + "/views"
     stop_on_conflicts(r)
     run_dir = new_run(root, run_ts)
-    return publish(r, root, run_dir, write_layers(r, run_dir) | write_children(r, run_dir), run_ts, complete=True)
+    return publish(r, run_dir, write_layers(r, run_dir) | write_children(r, run_dir), run_ts, complete=True)
 
 
 def build_and_publish_children(spark: SparkSession, base_dir: str, output_root: str | None = None, run_ts: str = RUN_TS) -> DataFrame:
@@ -192,7 +264,7 @@ def build_and_publish_children(spark: SparkSession, base_dir: str, output_root:
     root = (output_root or sinks.default_output_root(spark)) + "/children_only"
     r = Refresh.load(spark, base_dir)
     run_dir = new_run(root, run_ts)
-    publish(r, root, run_dir, write_children(r, run_dir), run_ts)
+    publish(r, run_dir, write_children(r, run_dir), run_ts)
     return outputs.build_child_tables(r)
 
 
@@ -201,19 +273,17 @@ def load_class_tables(spark: SparkSession, base_dir: str, output_root: str | Non
     root = output_root or sinks.default_output_root(spark)
     r = Refresh.load(spark, base_dir)
     run_dir = new_run(f"{root}/ingest", run_ts)
-    publish(r, f"{root}/ingest", run_dir, write_class_tables(r, run_dir), run_ts)
+    publish(r, run_dir, write_class_tables(r, run_dir), run_ts)
     sinks.append_dataset(outputs.run_log(r, run_ts), f"{root}/run_log", ("run_day",))
-    register_missing(spark, r, root)
     return r.long
 
 
 def attach_provenance(spark: SparkSession, base_dir: str, output_root: str | None = None, run_date: str = RUN_TS[:10]) -> DataFrame:
-    """Store the provenance note of every loaded class table next to it."""
-    root = output_root or sinks.default_output_root(spark)
+    """Write and publish the class tables with their provenance as the comment of each; returns the notes."""
     r = Refresh.load(spark, base_dir)
-    path = f"{root}/provenance/{run_date}"
-    sinks.write_dataset(outputs.table_provenance(r, run_date), path, ("tenant",))
-    return spark.read.parquet(path).select("tenant", "table_name", "comment")
+    run_dir = new_run((output_root or sinks.default_output_root(spark)) + "/provenance", run_date)
+    publish(r, run_dir, write_class_tables(r, run_dir), run_date)
+    return outputs.table_provenance(r, run_date)
 
 
 def append_run_log(spark: SparkSession, base_dir: str, output_root: str | None = None, run_ts: str = RUN_TS) -> DataFrame:
@@ -224,30 +294,18 @@ def append_run_log(spark: SparkSession, base_dir: str, output_root: str | None =
     return rows
 
 
-def register_tenant_pairs(
-    spark: SparkSession,
-    base_dir: str,
-    candidates=(("berges_olonne", "olonne"), ("grandval_levees", "grandval")),
-    output_root: str | None = None,
-) -> DataFrame:
-    """Append the missing candidate pairs to the stored registry; return it with is_new."""
-    from doclayers.sources.tables import read_table
-
-    root = output_root or sinks.default_output_root(spark)
-    reg = read_table(spark, base_dir, "tenant_registry")
-    cand = spark.createDataFrame(list(candidates), "database string, tenant string")
-    path = f"{root}/registry_inserts"
-    stored = sinks.read_dataset(spark, path, "database string, tenant string, registered_at timestamp")
-    known = reg.select("database", "tenant", "registered_at").unionByName(stored)
-    inserted = outputs.register_tenants(known, cand).filter("is_new").drop("is_new")
-    sinks.append_dataset(inserted, path)
-    return outputs.register_tenants(reg, cand)
+def register_tenant_pairs(spark: SparkSession, base_dir: str, candidates=NEW_PAIRS, output_root: str | None = None) -> DataFrame:
+    """Add the missing candidate pairs to the registry that the nightly refresh reads; return it with is_new."""
+    given = read_table(spark, base_dir, "tenant_registry")
+    pairs = spark.createDataFrame(list(candidates), "database string, tenant string")
+    registered = stage(outputs.register_tenants(given, pairs), "registry")
+    register_pairs(registered, given, output_root or sinks.default_output_root(spark))
+    return registered
 
 
 def write_relation_graph(spark: SparkSession, base_dir: str, output_root: str | None = None, run_ts: str = RUN_TS) -> DataFrame:
-    """Write the relation edges per tenant and return them."""
-    root = output_root or sinks.default_output_root(spark)
-    r = Refresh.load(spark, base_dir)
-    path = f"{root}/relations/{run_ts[:10]}"
-    sinks.write_dataset(outputs.relation_graph(r), path, ("tenant",))
-    return spark.read.parquet(path).select("tenant", "name", "level", "parent", "child", "parent_key", "child_key")
+    """Write the relation edges per tenant, publish them as one table and return them."""
+    run_dir = new_run((output_root or sinks.default_output_root(spark)) + "/relations", run_ts)
+    written = sinks.write_dataset(outputs.relation_graph(Refresh.load(spark, base_dir)), f"{run_dir}/relations", ("tenant",))
+    sinks.publish_table(spark, "relations", f"{run_dir}/relations", written.schema, ("tenant",))
+    return written.select("tenant", "name", "level", "parent", "child", "parent_key", "child_key")

@@ -5,15 +5,17 @@ Each function reads the stages of a ``Refresh`` and returns one DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doclayers import config
 from doclayers.functions import wkt
 from doclayers.functions.json import is_nonempty_array
 from doclayers.functions.text import strip_last
-from doclayers.operators import relations
+from doclayers.operators import documents, history, ingest, relations
 from doclayers.plans.refresh import Refresh
+from doclayers.sources import couch
+from doclayers.staging import stage
 
 BASE_TABLE = "BASE TABLE"
 
@@ -111,6 +113,19 @@ def register_tenants(registry: DataFrame, candidates: DataFrame, run_ts=None) ->
     )
 
 
+def object_change_log(r: Refresh) -> DataFrame:
+    """What a refresh at the end of each day would have added, changed or removed in the class tables."""
+    headers = couch.document_headers(history.daily_winners(r.inputs.couch_docs))
+    routed = documents.with_routing(headers, r.class_columns.select("table_name"), r.settings)
+    held = ingest.tenant_documents(stage(routed.withColumn("_held", ~F.col("deleted") & (F.col("status") == "loaded")), "winners"), r.pairs)
+    key = ["tenant", "database", "doc_id", "day"]
+    states = ingest.class_rows(held.where("_held"), r.class_columns, r.names, keep=("day",)).select(
+        *key, "table_name", "_id", ingest.present_values(r.names).alias("fields")
+    )
+    gone = held.where("NOT _held").select(*key)
+    return history.object_changes(states.unionByName(gone, allowMissingColumns=True))
+
+
 # -- layers and nested views ------------------------------------------------
 
 
@@ -136,16 +151,19 @@ def child_long(r: Refresh) -> DataFrame:
     return plain.unionByName(dec.select(plain.columns)).filter(F.col("value").isNotNull())
 
 
-def labelled_children(r: Refresh) -> DataFrame:
+def labelled_children(r: Refresh, one_label: Column | None = None) -> DataFrame:
     """Child rows whose ``element`` holds labels in place of bound keys.
 
-    A code that the lookup lists twice has both labels, joined by ' / '.
+    A code that the lookup lists twice has both labels, joined by ' / ', unless
+    ``one_label`` picks one of the group's ``label`` values.
     """
+    if one_label is None:
+        one_label = F.array_join(F.array_sort(F.collect_set("label")), " / ")
     row = ["tenant", "view_name", "gid"]
     labels = (
         r.child_decoded.filter(F.col("label").isNotNull())
         .groupBy(*row, "output_name")
-        .agg(F.array_join(F.array_sort(F.collect_set("label")), " / ").alias("label"))
+        .agg(one_label.alias("label"))
         .groupBy(*row)
         .agg(F.map_from_entries(F.collect_list(F.struct("output_name", "label"))).alias("_labels"))
     )
@@ -184,6 +202,20 @@ def relation_graph(r: Refresh) -> DataFrame:
     return relations.edges(layers, children, grand)
 
 
+def related_records(r: Refresh) -> DataFrame:
+    """Every layer object with all records that the run's relations lead to, at any depth."""
+    objects = r.layer_rows.select("tenant", F.col("view_name").alias("layer"), "_id").distinct()
+    children = labelled_children(r, F.min("label")).select(
+        "tenant", "view_name", "gid", F.map_concat("element", F.create_map(F.lit("_id"), F.col("_id"))).alias("fields")
+    )
+    key = F.concat(F.lit("id"), F.col("parent_view"))
+    own = F.map_filter("element", lambda k, v: k != key)
+    grandchildren = r.grandchildren.select(
+        "tenant", "view_name", F.col("gid").cast("string").alias("gid"), F.map_concat(own, F.create_map(key, F.col("parent_id"))).alias("fields")
+    )
+    return relations.follow(objects, children.unionByName(grandchildren), relation_graph(r))
+
+
 def layer_view_columns(r: Refresh) -> DataFrame:
     """(tenant, view_name, table_name, column_name, ordinal) of every layer."""
     lv = r.layer_views

@@ -332,6 +332,14 @@ def output_column_catalog(spark, base_dir):
     return outputs.output_column_catalog(_r(spark, base_dir))
 
 
+def related_records(spark, base_dir):
+    return outputs.related_records(_r(spark, base_dir))
+
+
+def object_change_log(spark, base_dir):
+    return outputs.object_change_log(_r(spark, base_dir))
+
+
 def view_name_conflicts(spark, base_dir):
     return outputs.view_name_conflicts(_r(spark, base_dir))
 

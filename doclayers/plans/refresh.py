@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +16,10 @@ from doclayers import config
 from doclayers.config import DEFAULT, Settings
 from doclayers.operators import documents as docs
 from doclayers.operators import enrich, geometry, ingest, layers, model, nested, profile
-from doclayers.session import checkpoint_dir
 from doclayers.sources import couch
 from doclayers.sources.model import read_classifiers
 from doclayers.sources.tables import Inputs
+from doclayers.staging import stage
 
 
 class Refresh:
@@ -31,19 +30,13 @@ class Refresh:
         self.materialize = materialize
 
     def _stage(self, df: DataFrame) -> DataFrame:
-        """Cut the lineage of a stage that later stages read several times.
+        """Write down a stage that later stages read several times.
 
-        A reliable checkpoint in the shared checkpoint folder: later plans stay
-        small, and a lost executor re-reads the stage instead of re-parsing
-        every document.
+        Later plans stay small and read only the columns they need, a lost
+        executor re-reads the stage instead of re-parsing every document, and
+        the planner knows its size: small tables are broadcast, others are not.
         """
-        if not self.materialize:
-            return df
-        if checkpoint_dir(self.spark):
-            return df.checkpoint(eager=True)
-        # Without a shared checkpoint folder, keep the stage cached; lost
-        # blocks are recomputed from lineage.
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
+        return stage(df, "refresh") if self.materialize else df
 
     @classmethod
     def load(cls, spark: SparkSession, base_dir: str, settings: Settings = DEFAULT) -> "Refresh":

@@ -1,13 +1,16 @@
 """Where a refresh writes: run folders, published views and audit tables.
 
-Each attempt writes into a new folder. Readers use one view per object, and all
-of these select from one view that names the datasets of the finished run.
-Replacing that view is the only switch, so readers never see a half-written run.
+Each attempt writes into a new folder. Readers use one view per object. All
+objects of a tenant select from one view of that tenant, which names the datasets
+they are in. Replacing it switches the tenant's readers at once and leaves other
+tenants alone, so nobody ever sees a half-written run.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +52,10 @@ def read_dataset(spark: SparkSession, path: str, ddl: str) -> DataFrame:
         return spark.createDataFrame([], ddl)
 
 
-RUNS_DATABASE = "doclayers_runs"
+RUNS_DATABASE, TABLES_DATABASE = "doclayers_runs", "doclayers"
+VIEWS_AT_ONCE = 8
+#: Properties of catalog entries: the datasets that a view reads, by kind, and when a dataset was replaced.
+READS, REPLACED = "doclayers.reads.", "doclayers.replaced"
 
 #: Per dataset, the columns of its rows that all published objects share.
 SHARED = {
@@ -60,7 +66,7 @@ SHARED = {
 }
 TYPES = {
     "object_name": "string", "row_id": "bigint", "doc_id": "string", "parent_id": "string", "position": "int",
-    "designation": "string", "geom": "string", "fields": "map<string,string>",
+    "designation": "string", "geom": "binary", "fields": "map<string,string>",
 }
 
 #: Where a published column comes from, if not from the object's own fields.
@@ -72,44 +78,99 @@ ROW_COLUMNS = {
 }
 
 
-def current_view(root: str) -> str:
-    """The view that names the finished run of an output root."""
-    return f"`{RUNS_DATABASE}`.`current_{_digest(root)}`"
+def current_view(schema: str) -> str:
+    """The view that names the datasets which a tenant's objects are read from."""
+    return f"{RUNS_DATABASE}.{_name(schema)}"
 
 
-def finished_run(spark: SparkSession, datasets: dict[str, str], schemas: dict) -> str:
-    """SQL over the written datasets of a run, one row per row of a published object."""
+def _datasets_of(spark: SparkSession, view: str) -> dict[str, str]:
+    """The dataset tables that a view reads, by kind."""
+    if not spark.catalog.tableExists(view):
+        return {}
+    properties = spark.sql(f"SHOW TBLPROPERTIES {view}").collect()
+    return {p["key"].removeprefix(READS): p["value"] for p in properties if p["key"].startswith(READS)}
+
+
+def _reads(datasets: dict[str, str]) -> str:
+    return ", ".join(f"{_text(READS + kind)} = {_text(table)}" for kind, table in datasets.items())
+
+
+def _rows_of(tenant: str, datasets: dict[str, str]) -> str:
+    """SQL for one tenant's rows in all datasets, one per row of a published object."""
     parts = []
-    for kind, path in datasets.items():
-        table = register_dataset(spark, path, schemas[kind], ("tenant", SHARED[kind]["object_name"]))
+    for kind, table in datasets.items():
         shared = {name: _name(column) for name, column in SHARED[kind].items()}
         columns = ", ".join(f"CAST({shared.get(name, 'NULL')} AS {kind_of}) AS {name}" for name, kind_of in TYPES.items())
-        parts.append(f"SELECT tenant, {_text(kind)} AS dataset, {columns} FROM {table}")
+        parts.append(f"SELECT {_text(kind)} AS dataset, {columns} FROM {table} WHERE tenant = {_text(tenant)}")
     return " UNION ALL ".join(parts)
 
 
-def publish(spark: SparkSession, root: str, schemas_of_tenants: list[str], objects: list, run: str) -> None:
-    """Describes every object to readers, then switches them all to ``run`` at once.
+def publish(spark: SparkSession, tenants: dict[str, str], objects: list, written: dict[str, DataFrame], run_dir: str) -> None:
+    """Describes every object to readers, then switches tenant after tenant to the datasets ``written`` in ``run_dir``.
 
-    ``objects`` are rows ``(schema_name, tenant, object_name, dataset, columns,
-    comment)``. An object that a run no longer has keeps its view, which is then
-    empty, until ``drop_outdated_views``. Columns new in this run read as NULL until the switch.
+    ``tenants`` are names by schema. ``objects`` are rows ``(schema_name,
+    object_name, dataset, columns, comment)``. Kinds of datasets that the run didn't
+    write stay as they are. An object that a run no longer has keeps its view, which
+    is then empty, until ``drop_outdated_views``. Columns new in this run read as
+    NULL until the switch.
     """
-    current = current_view(root)
-    spark.sql(f"CREATE VIEW IF NOT EXISTS {current} AS {run}")
-    for schema in schemas_of_tenants:
+    new = {
+        kind: register_dataset(spark, f"{run_dir}/{kind}", rows.schema, ("tenant", SHARED[kind]["object_name"])) for kind, rows in written.items()
+    }
+    held = {schema: _datasets_of(spark, current_view(schema)) for schema in tenants}
+    for schema, tenant in tenants.items():
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(schema)}")
-    for o in objects:
+        if not held[schema]:
+            spark.sql(f"CREATE VIEW IF NOT EXISTS {current_view(schema)} TBLPROPERTIES ({_reads(new)}) AS {_rows_of(tenant, new)}")
+
+    def describe(o) -> None:
         named = ROW_COLUMNS[o["dataset"]]
         if o["dataset"] == "grandchildren":
             named = named | {c: "parent_id" for c in o["columns"][1:2]}
         columns = ", ".join(f"{named.get(c) or f'fields[{_text(c)}]'} AS {_name(c)}" for c in dict.fromkeys(o["columns"]))
         spark.sql(
             f"CREATE OR REPLACE VIEW {_name(o['schema_name'])}.{_name(o['object_name'])} COMMENT {_text(o['comment'] or '')} AS "
-            f"SELECT {columns} FROM {current} WHERE dataset = {_text(o['dataset'])} "
-            f"AND tenant = {_text(o['tenant'])} AND object_name = {_text(o['object_name'])}"
+            f"SELECT {columns} FROM {current_view(o['schema_name'])} WHERE dataset = {_text(o['dataset'])} AND object_name = {_text(o['object_name'])}"
         )
-    spark.sql(f"CREATE OR REPLACE VIEW {current} AS {run}")
+
+    # Most of the time goes into checking each view, which the session does for several at once.
+    with ThreadPoolExecutor(VIEWS_AT_ONCE) as pool:
+        list(pool.map(describe, objects))
+    for schema, tenant in tenants.items():
+        reads = held[schema] | new
+        spark.sql(f"CREATE OR REPLACE VIEW {current_view(schema)} TBLPROPERTIES ({_reads(reads)}) AS {_rows_of(tenant, reads)}")
+
+
+def retire_replaced_datasets(spark: SparkSession, waiting_seconds: float = 86_400) -> list[str]:
+    """Takes datasets out of the catalog that no view has read for so long; returns their folders.
+
+    A dataset found unread for the first time is marked with the time, so readers
+    that started before a switch can finish. The files stay where they are: whoever
+    owns the storage removes the returned folders.
+    """
+    read = set()
+    for database in (RUNS_DATABASE, TABLES_DATABASE):
+        if spark.catalog.databaseExists(database):
+            for view in spark.sql(f"SHOW VIEWS IN {database}").where("NOT isTemporary").collect():
+                read |= set(_datasets_of(spark, f"{database}.{_name(view['viewName'])}").values())
+    if not spark.catalog.databaseExists(RUNS_DATABASE):
+        return []
+    retired = []
+    for row in spark.sql(f"SHOW TABLES IN {RUNS_DATABASE} LIKE 'ds_*'").where("NOT isTemporary").collect():
+        table = f"`{RUNS_DATABASE}`.`{row['tableName']}`"
+        since = {p["key"]: p["value"] for p in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}.get(REPLACED)
+        if table in read:
+            if since:
+                spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES ({_text(REPLACED)})")
+            continue
+        if since is None:
+            since = str(time.time())
+            spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({_text(REPLACED)} = {_text(since)})")
+        if time.time() - float(since) >= waiting_seconds:
+            details = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+            spark.sql(f"DROP TABLE {table}")
+            retired.append(details["Location"])
+    return sorted(retired)
 
 
 def drop_outdated_views(spark: SparkSession, schemas: list[str], produced: set[tuple[str, str]]) -> None:
@@ -124,8 +185,8 @@ def drop_outdated_views(spark: SparkSession, schemas: list[str], produced: set[t
 def publish_table(spark: SparkSession, name: str, path: str, schema, partition_by) -> None:
     """Switches the readers of ``doclayers.<name>`` to a written dataset."""
     table = register_dataset(spark, path, schema, partition_by)
-    spark.sql("CREATE DATABASE IF NOT EXISTS doclayers")
-    spark.sql(f"CREATE OR REPLACE VIEW doclayers.{_name(name)} AS SELECT * FROM {table}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {TABLES_DATABASE}")
+    spark.sql(f"CREATE OR REPLACE VIEW {TABLES_DATABASE}.{_name(name)} TBLPROPERTIES ({_reads({name: table})}) AS SELECT * FROM {table}")
 
 
 def register_dataset(spark: SparkSession, path: str, schema, partition_by) -> str:

@@ -242,3 +242,122 @@ def test_section_object_counts(spark, base):
     assert got[("t1", "multipolygon")][2] == pytest.approx(102.0)
     assert got[("t2", "linestring")][1] == pytest.approx(2 * 50 ** 0.5)
     assert got[("t9", "linestring")] == (1, pytest.approx(1.0), 0.0)
+
+
+def test_published_geometries_read_back(spark, base):
+    from doclayers.plans.nightly import build_and_publish_layers
+    from tests.test_wkb import read
+
+    built = build_and_publish_layers(spark, base, tempfile.mkdtemp(prefix="refresh-", dir="/tmp"))
+    wanted = {(r["view_name"], r["gid1"]): [[[(v["x"], v["y"]) for v in ring] for ring in part] for part in r["geom"]] for r in built.collect()}
+    assert len(wanted) > 7
+    for view in {v for v, _ in wanted}:
+        published = {r["gid1"]: read(bytes(r["geom"]))[1] for r in spark.table(f"digue_demo_obj.{view}").collect()}
+        assert published == {gid: geom for (v, gid), geom in wanted.items() if v == view}
+
+
+def test_exported_layers_have_real_columns_and_a_coordinate_system(spark, base):
+    import json
+
+    import pyarrow.parquet as pq
+    from pyarrow import fs
+
+    from doclayers.plans import nightly
+    from tests.test_wkb import read
+
+    rows = nightly.export_layers(spark, base, tempfile.mkdtemp(prefix="gis-", dir="/tmp"))
+    got = {(r["view_name"], r["gid1"], r["_id"]): (r["srid"], read(bytes(r["geom_wkb"]))) for r in rows.collect()}
+    built = {(r["view_name"], r["gid1"], r["_id"]): [[[(v["x"], v["y"]) for v in ring] for ring in p] for p in r["geom"]] for r in q.build_geometry_layers(spark, base).collect()}
+    assert {k: g for k, (_, (_, g)) in got.items()} == built
+    assert {(k[0][-1], srid, kind) for k, (srid, (kind, _)) in got.items()} == {("p", 2154, 1), ("l", 2154, 5), ("m", 2154, 6)}
+    file = next(f for f in rows.inputFiles() if "view_name=v_desordre_l" in f)
+    system, path = fs.FileSystem.from_uri(file.replace("file:/", "file:///", 1) if not file.startswith("file:///") else file)
+    table = pq.ParquetFile(path, filesystem=system)
+    assert table.schema_arrow.names == ["gid1", "_id", "designation", "categorie", "linearid", "geom"]
+    geo = json.loads(table.metadata.metadata[b"geo"])["columns"]["geom"]
+    assert geo["geometry_types"] == ["MultiLineString"] and geo["crs"]["id"] == {"authority": "EPSG", "code": 2154}
+    assert {r["_id"]: (r["designation"], r["categorie"]) for r in pq.read_table(path.rpartition("/")[0], partitioning=None).to_pylist()} == {
+        "d1": ("se1 Érosion a", "ERO:Erosion"), "d2": ("demo b", None), "d9": ("se1 i", None)
+    }
+
+
+def test_chosen_databases_are_refreshed_alone_and_join_the_registry(spark, base):
+    from doclayers.plans import nightly
+    from doclayers.sources import sinks
+
+    out = tempfile.mkdtemp(prefix="refresh-", dir="/tmp")
+    before = rows(nightly.nightly_refresh(spark, base, out), "tenant", "object_name", "kind", "row_count")
+    reads = sinks._datasets_of(spark, sinks.current_view("digue_demo_obj"))
+    chosen = nightly.refresh_selected_databases(spark, base, [("demo_db", "copy"), ("demo_db", "copy"), ("quiet_db", "quiet")], out)
+    got = rows(chosen, "database", "object_name", "kind", "row_count")
+    assert got == norm([("demo_db", *r[1:]) for r in before if r[0] == "demo" and r[1] != "vanished"])
+    assert sinks._datasets_of(spark, sinks.current_view("digue_demo_obj")) == reads
+    assert spark.table("digue_copy_obj.v_desordre_l").count() == spark.table("digue_demo_obj.v_desordre_l").count() == 3
+    after = rows(nightly.nightly_refresh(spark, base, out), "tenant", "object_name", "kind", "row_count")
+    assert {t for t, *_ in after} == {"demo", "copy"}
+    assert [r for r in after if r[0] == "demo"] == before
+
+
+def test_pairs_registered_by_two_runs_at_once_count_once(spark, base):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from doclayers.plans import nightly
+
+    out = tempfile.mkdtemp(prefix="registry-", dir="/tmp")
+    given = spark.read.parquet(f"{base}/tenant_registry.parquet")
+    with ThreadPoolExecutor(2) as pool:
+        found = list(pool.map(lambda _: rows(nightly.register_tenant_pairs(spark, base, [("x", "x"), ("demo_db", "demo")], out), "database", "tenant", "is_new"), range(2)))
+    assert found[0] == found[1] == [("demo_db", "demo", False), ("quiet_db", "quiet", False), ("x", "x", True)]
+    assert rows(nightly.registry(given, out), "database", "tenant") == [("demo_db", "demo"), ("quiet_db", "quiet"), ("x", "x")]
+
+
+def test_replaced_datasets_leave_the_catalog_after_a_while(spark, base):
+    from pathlib import Path
+    from urllib.parse import urlparse
+
+    from doclayers.plans import nightly
+    from doclayers.sources import sinks
+
+    out = tempfile.mkdtemp(prefix="refresh-", dir="/tmp")
+    nightly.build_and_publish_children(spark, base, out)
+    old = sinks._datasets_of(spark, sinks.current_view("digue_demo_obj"))["children"]
+    nightly.build_and_publish_children(spark, base, out)
+    assert not sinks.retire_replaced_datasets(spark)
+    assert spark.catalog.tableExists(old)
+    retired = sinks.retire_replaced_datasets(spark, waiting_seconds=0)
+    assert retired and not spark.catalog.tableExists(old)
+    assert all(Path(urlparse(folder).path).is_dir() for folder in retired)
+    assert spark.table("digue_demo_obj.v_desordreobservations").count() == 3
+
+
+def test_related_records_follow_the_relations(spark, base):
+    got = q.related_records(spark, base).where("tenant = 'demo'").collect()
+    assert all(r["record"] is None and r["gid"] is None for r in got if r["depth"] == 0)
+    assert {r["_id"] for r in got if r["depth"] == 0} >= {"d1", "d2", "d3", "t1", "t2"}
+    below = {(r["layer"], r["_id"], r["depth"], r["view_name"], r["parent_gid"], r["gid"]): r["record"] for r in got if r["depth"]}
+    child, photos = "v_desordreobservations", "v_desordreobservationsphotos"
+    assert {k[1:] for k in below} == {
+        ("d1", 1, child, None, "1"), ("d1", 1, child, None, "2"), ("d1", 2, photos, "1", "1"), ("d1", 2, photos, "1", "2")
+    }
+    first = below["v_desordre_l", "d1", 1, child, None, "1"]
+    assert first["urgence"] == "Haute" and first["id"] == "o1" and "urgenceid" not in first and "_id" not in first
+    assert below["v_desordre_l", "d1", 2, photos, "1", "2"] == {"id": "p2", "chemin": "img/b.jpg"}
+
+
+def test_records_are_followed_to_any_depth_and_shared_keys_lead_to_all(spark):
+    from doclayers.operators.relations import follow
+
+    objects = spark.createDataFrame([("t", "top", "1"), ("t", "top", "2"), ("u", "top", "1")], "tenant string, layer string, _id string")
+    records = spark.createDataFrame(
+        [("t", "a", "1", {"_id": "1", "id": "x"}), ("t", "a", "2", {"_id": "1", "id": "x"}), ("t", "a", "3", {"_id": None, "id": None}),
+         ("t", "b", "1", {"ida": "x", "id": "y"}), ("t", "c", "1", {"idb": "y"}), ("t", "c", "2", {"idb": None})],
+        "tenant string, view_name string, gid string, fields map<string,string>",
+    )
+    edges = spark.createDataFrame(
+        [("t", "top", "a", "_id", "_id"), ("t", "a", "b", "id", "ida"), ("t", "b", "c", "id", "idb")],
+        "tenant string, parent string, child string, parent_key string, child_key string",
+    )
+    got = rows(follow(objects, records, edges), "tenant", "_id", "depth", "view_name", "parent_gid", "gid")
+    below = [("t", "1", 1, "a", None, "1"), ("t", "1", 1, "a", None, "2"), ("t", "1", 2, "b", "1", "1"), ("t", "1", 2, "b", "2", "1"), ("t", "1", 3, "c", "1", "1")]
+    assert [r for r in got if r[2]] in (norm(below), norm(below + below[-1:]))
+    assert [r for r in got if not r[2]] == [("t", "1", 0, "top", None, None), ("t", "2", 0, "top", None, None), ("u", "1", 0, "top", None, None)]

@@ -52,6 +52,9 @@ def test_is_object_takes_the_whole_text(spark):
         '{"a":1} junk': False,
         '{"a":1}}': False,
         '{"a":1},{"b":2}': False,
+        '{"a":1},"k":2': False,
+        '{"a":1},"end"': False,
+        '{"a":1},': False,
         "{'a':1}": False,
         '{"a":': False,
         '{"a":1': False,
