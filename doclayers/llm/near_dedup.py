@@ -26,7 +26,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,7 +35,8 @@ from doclayers.staging import broadcast_if_small, stage
 
 BANDS, ROWS = 32, 4
 MINIMA = BANDS * ROWS
-BLOCK = 512
+#: Members of a bucket that are compared together at most, and the shingles that they may have.
+BLOCK, BLOCK_LOAD = 512, 1 << 20
 #: Further hubs for the members of mixed buckets, in one of so many bands.
 HUBS, HUB_BANDS = 8, 4
 #: Share of equal one-byte minima below which a pair counts as unlike. At a similarity of 0.75 this misses fewer pairs than the bands do.
@@ -153,31 +154,11 @@ def _keep_alike(batches):
         yield batch.filter(pa.array(_alike(a, b))).select([0, 1])
 
 
-def _compare_blocks(batches):
-    """Pairs of alike members of different components, within runs of equal ``(band, low, high)``.
+def _runs(batches):
+    """Rows of equal ``(band, low, high)``, which arrive sorted by those columns and ``block``.
 
-    The rows arrive sorted by those columns and ``block``. A run holds two blocks, or one block with itself.
-    A pair that shares several bands is told in the first of them only.
+    A run holds two blocks, or one block with itself.
     """
-
-    def pairs(rows: pa.Table) -> pa.RecordBatch:
-        block = rows.column("block").to_numpy()
-        component = rows.column("component").combine_chunks().dictionary_encode().indices.to_numpy()
-        marks = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint8).reshape(-1, MINIMA)
-        bands = rows.column("bands").combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
-        here = rows.column("band")[0].as_py()
-        split = int(np.searchsorted(block, block[0], "right"))
-        left, right = [], []
-        for i in range(split):
-            j = np.arange(split if split < len(block) else i + 1, len(block))
-            j = j[component[j] != component[i]]
-            j = j[_alike(marks[j], marks[i])]
-            j = j[bands[i][(bands[j] == bands[i]).argmax(axis=1)] == here]
-            left.extend([i] * len(j))
-            right.extend(j)
-        ids = rows.column("id").combine_chunks()
-        return pa.RecordBatch.from_arrays([ids.take(pa.array(x, pa.int64())) for x in (left, right)], ["a", "b"])
-
     rest = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
@@ -186,19 +167,86 @@ def _compare_blocks(batches):
         cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
         for a, b in zip([0, *cuts[:-1]], cuts):
             if b - a > 1:
-                yield pairs(table.slice(a, b - a))
+                yield table.slice(a, b - a)
         rest = table.slice(cuts[-1] if len(cuts) else 0)
     if rest is not None and rest.num_rows > 1:
-        yield pairs(rest)
+        yield rest
+
+
+def _alike_members(rows: pa.Table, component: np.ndarray):
+    """Each member of a run with the later ones that look alike and lie in other components.
+
+    A pair that shares several bands is told in the first of them only.
+    """
+    block = rows.column("block").to_numpy()
+    marks = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint8).reshape(-1, MINIMA)
+    bands = rows.column("bands").combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+    here = rows.column("band")[0].as_py()
+    split = int(np.searchsorted(block, block[0], "right"))
+    for i in range(split):
+        j = np.arange(split if split < len(block) else i + 1, len(block))
+        j = j[component[j] != component[i]]
+        j = j[_alike(marks[j], marks[i])]
+        j = j[bands[i][(bands[j] == bands[i]).argmax(axis=1)] == here]
+        if len(j):
+            yield i, j
+
+
+def _components(rows: pa.Table) -> np.ndarray:
+    return rows.column("component").combine_chunks().dictionary_encode().indices.to_numpy().copy()
+
+
+def _with_partner(batches):
+    """The members ``(band, id)`` that look like one of another component."""
+    for rows in _runs(batches):
+        met = np.zeros(rows.num_rows, bool)
+        for i, j in _alike_members(rows, _components(rows)):
+            met[i] = met[j] = True
+        yield from rows.select(["band", "id"]).filter(pa.array(met)).combine_chunks().to_batches()
+
+
+def _block_links(threshold: float):
+    """Links ``(a, b)`` that join all similar members of a run, by their full shingle sets."""
+
+    def links(rows: pa.Table) -> pa.RecordBatch:
+        component = _components(rows)
+        lists = rows.column("shingles").combine_chunks()
+        flat = lists.flatten().to_numpy().view(np.uint64)
+        ends = lists.offsets.to_numpy().astype(np.int64)
+        ends -= ends[0]
+        size = np.diff(ends)
+        left, right = [], []
+        for i, others in _alike_members(rows, component):
+            own = flat[ends[i] : ends[i + 1]]
+            for j in others.tolist():
+                if component[j] == component[i]:  # joined by an earlier link
+                    continue
+                theirs = flat[ends[j] : ends[j + 1]]
+                both = int((own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs).sum())
+                if both >= threshold * (size[i] + size[j] - both) - 1e-9:
+                    left.append(i)
+                    right.append(j)
+                    component[component == component[j]] = component[i]
+        ids = rows.column("id").combine_chunks()
+        return pa.RecordBatch.from_arrays([ids.take(pa.array(x, pa.int64())) for x in (left, right)], ["a", "b"])
+
+    def run(batches):
+        for rows in _runs(batches):
+            yield links(rows)
+
+    return run
+
+
+def _full_sets(ids: DataFrame, docs: DataFrame, n: int) -> DataFrame:
+    """``(id, shingles)`` of the documents whose ``_id`` is listed."""
+    wanted = broadcast_if_small(stage(ids.distinct(), "wanted"))
+    schema = T.StructType([T.StructField("id", docs.schema["id"].dataType), T.StructField("shingles", T.ArrayType(T.LongType()))])
+    return stage(docs.join(wanted, F.col("id") == F.col("_id"), "left_semi").mapInArrow(_sets(n), schema), "sets")
 
 
 def _confirm(pairs: DataFrame, docs: DataFrame, n: int, threshold: float) -> DataFrame:
     """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
-    ends = pairs.select(F.col("a").alias("_id")).unionByName(pairs.select(F.col("b").alias("_id")))
-    wanted = broadcast_if_small(stage(ends.distinct(), "wanted"))
-    id_type = docs.schema["id"].dataType
-    schema = T.StructType([T.StructField("id", id_type), T.StructField("shingles", T.ArrayType(T.LongType()))])
-    sets = stage(docs.join(wanted, F.col("id") == F.col("_id"), "left_semi").mapInArrow(_sets(n), schema), "sets")
+    sets = _full_sets(pairs.select(F.col("a").alias("_id")).unionByName(pairs.select(F.col("b").alias("_id"))), docs, n)
     both = F.size(F.array_intersect("_x", "_y"))
     return stage(
         pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("_x")), "a")
@@ -250,22 +298,49 @@ def _hub_pairs(mixed: DataFrame) -> DataFrame:
     return met.where(F.col("component") != F.col("hub.component")).select(*ends).distinct()
 
 
-def _block_pairs(mixed: DataFrame) -> DataFrame:
-    """All alike pairs ``(a, b)`` of different components within a bucket."""
-    blocks = F.ceil(F.col("size") / BLOCK)
-    dealt = (
-        mixed.select("band", "id", "component", "signature", "bands", F.pmod(F.xxhash64("id"), blocks).alias("block"), blocks.alias("blocks"))
-        .select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
-        .select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id", "component", "signature", "bands")
+def _in_blocks(members: DataFrame, load: Column) -> DataFrame:
+    """The members of each bucket in blocks of bounded ``load``, dealt so that all of different components meet.
+
+    Members of the bucket's largest component needn't meet each other. They have
+    blocks of their own, which only the blocks of the others visit.
+    """
+    parts = members.groupBy("band", "component").agg(F.sum(load).alias("load"))
+    most = parts.groupBy("band").agg(F.max(F.struct("load", "component")).alias("most"), F.sum("load").alias("all")).select(
+        "band",
+        F.col("most.component").alias("largest"),
+        F.ceil(F.col("most.load") / BLOCK_LOAD).alias("inner"),
+        F.greatest(F.ceil((F.col("all") - F.col("most.load")) / BLOCK_LOAD), F.lit(1)).alias("outer"),
     )
+    number = F.xxhash64("id")
+    block = F.when(F.col("component") == F.col("largest"), F.col("outer") + F.pmod(number, F.col("inner"))).otherwise(F.pmod(number, F.col("outer")))
+    visited = F.when(F.col("block") < F.col("outer"), F.col("outer") + F.col("inner")).otherwise(F.col("outer"))
+    carried = [c for c in members.columns if c != "band"]
     return (
-        dealt.repartition("band", "low", "high")
+        members.join(most, "band")
+        .withColumn("block", block)
+        .select("*", F.explode(F.sequence(F.lit(0).cast("long"), visited - 1)).alias("other"))
+        .select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", *carried)
+        .repartition("band", "low", "high")
         .sortWithinPartitions("band", "low", "high", "block")
-        .mapInArrow(_compare_blocks, _pair_schema(mixed.schema["id"].dataType))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     )
 
 
+def _remaining_links(mixed: DataFrame, docs: DataFrame, n: int, threshold: float) -> DataFrame:
+    """Links between all similar members of different components in the same bucket.
+
+    Signatures pick the members that look like another one. Only these bring their
+    full sets, and what leaves a block are confirmed links, fewer than it has members.
+    """
+    id_type = mixed.schema["id"].dataType
+    picked = T.StructType([T.StructField("band", T.LongType()), T.StructField("id", id_type)])
+    members = mixed.select("band", "id", "component", "signature", "bands")
+    some = stage(_in_blocks(members, F.lit(BLOCK_LOAD // BLOCK)).mapInArrow(_with_partner, picked).distinct(), "partners")
+    sets = _full_sets(some.select(F.col("id").alias("_id")), docs, n)
+    whole = stage(members.join(some, ["band", "id"]).join(sets, "id").select(*members.columns, "shingles"), "members")
+    load = F.greatest(F.size("shingles"), F.lit(BLOCK_LOAD // BLOCK))
+    return stage(_in_blocks(whole, load).mapInArrow(_block_links(threshold), _pair_schema(id_type)), "rest")
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n: int = 5, threshold: float = 0.75) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every document.
 
@@ -305,8 +380,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     groups = _joined(_confirm(_alike_pairs(met, signatures), own, n, threshold))
     met = _hub_pairs(_mixed_buckets(members, groups))
     groups = _joined(_confirm(_alike_pairs(met, signatures), own, n, threshold), groups)
-    rest = stage(_block_pairs(_mixed_buckets(members, groups).join(signatures, "id")), "rest")
-    final = _joined(_confirm(rest, own, n, threshold), groups)
+    mixed = stage(_mixed_buckets(members, groups).join(signatures, "id"), "mixed")
+    final = _joined(_remaining_links(mixed, own, n, threshold), groups)
 
     located = classes.join(final, F.col("first") == F.col("node"), "left").select(
         "set_key", F.coalesce("component", "first").alias("component")
