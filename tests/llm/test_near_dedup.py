@@ -29,9 +29,12 @@ def plain_components(sets, threshold=0.75):
 
 
 def test_crowded_groups_in_small_blocks(spark, monkeypatch):
-    """Made-up texts around common centres, many of them just below or above the limit, in buckets of several blocks."""
+    """Made-up texts around common centres, many of them just below or above the limit, in buckets of several blocks.
+
+    Without the further hubs, blocks have to find all links that the first hubs leave.
+    """
     monkeypatch.setattr(near_dedup, "BLOCK", 16)
-    monkeypatch.setattr(near_dedup, "HUBS", 1)
+    monkeypatch.setattr(near_dedup, "_hub_pairs", lambda mixed: mixed.selectExpr("id AS a", "id AS b").where("false"))
     draw = random.Random(6)
     centres = [[f"w{draw.randrange(10**6)}" for _ in range(150)] for _ in range(3)]
     texts = []
