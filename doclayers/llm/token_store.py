@@ -15,9 +15,11 @@ so readers can start at any segment, and at any block in it.
 from __future__ import annotations
 
 import json
+import re
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -29,7 +31,7 @@ from pyspark.sql import types as T
 
 from doclayers.llm import rans
 from doclayers.llm.files import new_file, open_file, spread
-from doclayers.llm.tokenizing import MAX_REMEMBERED, cuts_at_spaces, load, pieces
+from doclayers.llm.tokenizing import cuts_at_spaces, load, pieces
 from doclayers.staging import stage
 
 MAGIC = b"IDSRANS1"
@@ -37,10 +39,19 @@ SEGMENT_IDS = 2_000_000
 BLOCK_IDS = 1 << 18
 MAX_LANES = 2048
 END_ID = 2
+#: Pieces of text, and characters of each, that a worker remembers: some 250 MB at most.
+REMEMBERED, REMEMBERED_LENGTH = 1_200_000, 40
 
+_ONE_WORD = re.compile(r"\S(?:[^ ]*\S)?")
 
+
+@lru_cache(maxsize=1)
 def byte_level_encoder(definition: str):
-    """A function from a list of texts to their token ids, as little-endian 32-bit bytes."""
+    """A function from a list of texts to their token ids, as little-endian 32-bit bytes.
+
+    A worker keeps it from task to task, with the short pieces it has met. Long
+    pieces are forgotten after each call, so memory stays bounded whatever the texts.
+    """
     tokenizer = load(definition)
     vocabulary = tokenizer.get_vocab()
     opens = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -49,28 +60,39 @@ def byte_level_encoder(definition: str):
     known: dict[str, bytes] = {}
 
     def ids(text: str) -> np.ndarray:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def learn(new: set[str]) -> None:
         # Pieces without spaces or special strings start with the only token that
         # has a space in it, so many can be encoded at once and told apart.
-        plain = [p for p in new if p and " " not in p and p == p.strip() and not any(s in p for s in special)]
+        plain = list(filter(_ONE_WORD.fullmatch, new))
         for i in range(0, len(plain), 2000):
             some = plain[i : i + 2000]
-            coded = ids(" " + " ".join(some))
-            cuts = np.flatnonzero(opens[coded]) * 4
+            line = " " + " ".join(some)
+            if any(s in line for s in special):
+                some = [p for p in some if not any(s in p for s in special)]
+                line = " " + " ".join(some)
+            coded = ids(line) if some else np.zeros(0, "<u4")
+            cuts = (np.flatnonzero(opens[coded]) * 4).tolist()
             data = coded.tobytes()
-            known.update((p, data[a:b]) for p, a, b in zip(some, cuts, [*cuts[1:], len(data)], strict=True))
-        for piece in new.difference(plain):
+            known.update((p, data[a:b]) for p, a, b in zip(some, cuts, [*cuts[1:], len(data)], strict=bool(some)))
+        for piece in new.difference(known):
             known[piece] = ids(" " + piece).tobytes()
 
     def encode(texts: list[str]) -> list[bytes]:
         split = [pieces(t) for t in texts]
-        if len(known) > MAX_REMEMBERED:
+        firsts = [parts.pop(0) for parts in split]
+        if len(known) > REMEMBERED:
             known.clear()
-        learn({p for parts in split for p in parts[1:] if p not in known})
-        return [ids(parts[0]).tobytes() + b"".join([known[p] for p in parts[1:]]) for parts in split]
-
+        new = set().union(*split).difference(known)
+        learn(new)
+        coded = [ids(first).tobytes() + b"".join(map(known.__getitem__, parts)) for first, parts in zip(firsts, split)]
+        for piece in new:
+            if len(piece) > REMEMBERED_LENGTH:
+                del known[piece]
+        return coded
+
+    encode.known = known
     return encode
 
 
