@@ -3,10 +3,12 @@
 Each record is a gzip member of its own. Pages with the payload of another page
 are written as revisits that refer to it.
 
-The reader checks every record: the member's own checksum, the version line, the
-content length and the payload digest, if its algorithm is known. After a failed check it searches the
-following bytes for the next member or version line that begins a valid record,
-goes on from there, and reports the bytes between as a gap.
+The reader takes plain records and gzip members of one or many records. It checks
+every record: the member's own checksum, the version line, the content length and
+the payload digest, if its algorithm is known. After a failed check it searches
+the following bytes for the next member or version line that begins a valid
+record, goes on from there, and reports the bytes between as a gap. It holds one
+record at a time, however long the file or the member is.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ FILE_BYTES = 1 << 28
 CHUNK = 1 << 20
 MEMBER, VERSION = b"\x1f\x8b\x08", b"WARC/1."
 _START = re.compile(re.escape(MEMBER) + b"|" + re.escape(VERSION))
+_FIELD = re.compile(rb"[^\s:]+[ \t]*:|[ \t]")
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Algorithms of payload digests, by their labels without hyphens.
 DIGESTS = ("md5", "sha1", "sha224", "sha256", "sha384", "sha512")
@@ -40,6 +43,10 @@ class Damaged(Exception):
     """A record that fails a check."""
 
 
+class BrokenMember(Damaged):
+    """A gzip member that can't be decompressed to its end."""
+
+
 def warc_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """A response record, or a revisit if it refers to another page; its block keeps the HTTP header."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
@@ -101,43 +108,6 @@ def write_archives(
     return stage(linked.mapInArrow(write, "file string, n_records long"), "archives")
 
 
-def _read_member(f, at: int) -> tuple[bytes, int]:
-    """The content of the gzip member at a position, and where it ends."""
-    f.seek(at)
-    decoder, found = zlib.decompressobj(31), []
-    while not decoder.eof:
-        data = f.read(CHUNK)
-        if not data:
-            raise Damaged("the member is cut off")
-        at += len(data)
-        try:
-            found.append(decoder.decompress(data))
-        except zlib.error as e:
-            raise Damaged("the member can't be decompressed") from e
-        if len(found) == 1 and not found[0].startswith(VERSION[: len(found[0])]):
-            raise Damaged("no version line")
-    return b"".join(found), at - len(decoder.unused_data)
-
-
-def _read_plain(f, at: int) -> tuple[bytes, int]:
-    """The uncompressed record at a position, and where it ends."""
-    f.seek(at)
-    head = b""
-    while b"\r\n\r\n" not in head:
-        data = f.read(4096)
-        if not data or len(head) > CHUNK:
-            raise Damaged("the header has no end")
-        head += data
-    length = re.search(rb"(?im)^content-length:\s*(\d+)\s*$", head[: head.index(b"\r\n\r\n") + 2])
-    if not length:
-        raise Damaged("no content length")
-    size = head.index(b"\r\n\r\n") + 4 + int(length[1]) + 4
-    if at + size > f.size():
-        raise Damaged("the record is cut off")
-    f.seek(at)
-    return f.read(size), at + size
-
-
 def stated_digest(field: str) -> tuple[str, bytes] | None:
     """Algorithm and value of a digest like ``sha1:...`` in hexadecimal, base32 or base64; None if the algorithm is unknown.
 
@@ -189,16 +159,113 @@ def parse_record(data: bytes) -> dict:
     }
 
 
-def _record_at(f, at: int) -> tuple[dict, int]:
-    f.seek(at)
-    start = f.read(len(VERSION))
-    if start.startswith(MEMBER):
-        data, end = _read_member(f, at)
-    elif start == VERSION:
-        data, end = _read_plain(f, at)
-    else:
-        raise Damaged("neither a member nor a version line")
-    return parse_record(data), end
+class _Content:
+    """The records at a position of a file: all of one gzip member, or plain ones that follow each other."""
+
+    def __init__(self, f, at: int):
+        f.seek(at)
+        start = f.read(len(VERSION))
+        if start != VERSION and not start.startswith(MEMBER):
+            raise Damaged("neither a member nor a version line")
+        f.seek(at)
+        self.file, self.at, self.end = f, at, at
+        self.decoder = None if start == VERSION else zlib.decompressobj(31)
+        self.held, self.step = bytearray(), CHUNK >> 4
+
+    def _read(self) -> bytes:
+        data = self.file.read(self.step)
+        self.step = min(2 * self.step, CHUNK)
+        return data
+
+    def _fill(self, n: int) -> bool:
+        """Reads on until ``n`` bytes are held; False if the content ends before."""
+        while len(self.held) < n:
+            if self.decoder is None:
+                data = self._read()
+                if not data:
+                    return False
+                self.held += data
+                continue
+            if self.decoder.eof:
+                return False
+            data = self.decoder.unconsumed_tail or self._read()
+            try:
+                found = self.decoder.decompress(data, CHUNK)
+            except zlib.error as e:
+                raise BrokenMember("the member can't be decompressed") from e
+            if not (data or found or self.decoder.eof):
+                raise BrokenMember("the member is cut off")
+            self.held += found
+            self.end = self.file.tell() - len(self.decoder.unconsumed_tail) - len(self.decoder.unused_data)
+        return True
+
+    def _next_record(self) -> bytes:
+        """The record that the held bytes begin with. Its header may have any length but must consist of fields."""
+        self._fill(len(VERSION))
+        if not self.held.startswith(VERSION):
+            raise Damaged("no version line")
+        line = seen = 0
+        while (end := self.held.find(b"\r\n", max(line, seen - 1))) != line:
+            if line and (end >= 0 or len(self.held) - line > 1000) and not _FIELD.match(self.held, line):
+                raise Damaged("the header has a line that is no field")
+            if end >= 0:
+                line = end + 2
+                continue
+            seen = len(self.held)
+            if not self._fill(seen + 1):
+                raise Damaged("the header has no end")
+        length = re.search(rb"(?im)^content-length:\s*(\d+)\s*$", self.held[:line])
+        if not length:
+            raise Damaged("no content length")
+        size = line + 2 + int(length[1]) + 4
+        if self.decoder is None and self.end + size > self.file.size() or not self._fill(size):
+            raise Damaged("the record is cut off")
+        return bytes(self.held[:size])
+
+    def _skip(self) -> None:
+        """Moves to the next version line in the member, or to its end."""
+        del self.held[:1]
+        while (found := self.held.find(VERSION)) < 0:
+            del self.held[: max(0, len(self.held) - len(VERSION) + 1)]
+            if not self._fill(len(self.held) + 1):
+                found = len(self.held)
+                break
+        del self.held[:found]
+
+    def records(self):
+        """Yields ``(offset, end, record, None)`` or, for what is damaged within a member, ``(offset, end, None, reason)``.
+
+        Plain records end before the first damaged one. A member's last record
+        counts only once the checksum at the member's end is right.
+        """
+        why, any_found = None, False
+        while self._fill(1):
+            try:
+                data = self._next_record()
+                record = parse_record(data)
+            except BrokenMember:
+                raise
+            except Damaged as e:
+                if self.decoder is None and any_found:
+                    return
+                if self.decoder is None or not (any_found or why or self.held.startswith(VERSION)):
+                    raise
+                why = why or str(e)
+                self._skip()
+                continue
+            any_found = True
+            del self.held[: len(data)]
+            if self.decoder is None:
+                self.end += len(data)
+                yield self.end - len(data), self.end, record, None
+                continue
+            self._fill(1)
+            if why:
+                yield self.at, self.end, None, why
+                why = None
+            yield self.at, self.end, record, None
+        if why:
+            yield self.at, self.end, None, why
 
 
 def _next_start(f, at: int) -> int:
@@ -216,24 +283,29 @@ def _next_start(f, at: int) -> int:
 
 
 def salvage(f):
-    """Yields ``(offset, length, record, None)`` or, for a gap, ``(offset, length, None, reason)``."""
-    at, end = 0, f.size()
+    """Yields ``(offset, length, record, None)`` or, for a gap, ``(offset, length, None, reason)``.
+
+    Records that share a gzip member have its offset, and reach to where the
+    member must be read for them. Of a member that breaks off, the records before
+    the break are returned, and its bytes are a gap as well.
+    """
+    at, size = 0, f.size()
     lost, why = None, None
-    while at < end:
+    while at < size:
         try:
-            record, after = _record_at(f, at)
+            content = _Content(f, at)
+            for begin, end, record, gap in content.records():
+                if lost is not None:
+                    yield lost, at - lost, None, why
+                    lost = None
+                yield begin, end - begin, record, gap
+            at = content.end
         except Damaged as e:
             if lost is None:
                 lost, why = at, str(e)
             at = _next_start(f, at + 1)
-            continue
-        if lost is not None:
-            yield lost, at - lost, None, why
-            lost = None
-        yield at, after - at, record, None
-        at = after
     if lost is not None:
-        yield lost, end - lost, None, why
+        yield lost, size - lost, None, why
 
 
 def read_archives(files: DataFrame, payloads: bool = True) -> DataFrame:
