@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doclayers.staging import broadcast_if_small, stage
-from doclayers.llm.words import shingle_rows
+from doclayers.llm.words import shingle_rows, unused_name
 
 
 def item_sketches(shingles: DataFrame, threshold: float) -> DataFrame:
@@ -78,6 +78,7 @@ def find_items(
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
     """The documents that hold no item, with all their columns."""
-    hit = find_items(docs, items, doc_id=doc_id, **options).select(F.col(doc_id).alias("_hit")).distinct()
+    key = unused_name(docs, "_hit")
+    hit = find_items(docs, items, doc_id=doc_id, **options).select(F.col(doc_id).alias(key)).distinct()
     hit = broadcast_if_small(stage(hit, "hit"))
-    return docs.join(hit, F.col(doc_id).eqNullSafe(F.col("_hit")), "left_anti")
+    return docs.join(hit, F.col(doc_id).eqNullSafe(F.col(key)), "left_anti")

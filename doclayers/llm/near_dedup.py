@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from doclayers.llm.components import connected_components
+from doclayers.llm.words import unused_name
 from doclayers.staging import broadcast_if_small, stage
 
 BANDS, ROWS = 32, 4
@@ -389,12 +390,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     return features.select("id", "n_shingles", "set_key").join(located, "set_key", "left").select(
         F.col("id").alias(doc_id),
         "n_shingles",
-        F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("id")).alias("component_id"),
+        F.when((F.col("n_shingles") > 0) & F.col("id").isNotNull(), F.col("component")).otherwise(F.col("id")).alias("component_id"),
     ).withColumn("kept", F.coalesce(F.col(doc_id) == F.col("component_id"), F.lit(True)))
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
     """One document of each component, with all its columns."""
-    gone = near_duplicates(docs, doc_id=doc_id, **options).where(~F.col("kept")).select(F.col(doc_id).alias("_gone"))
+    key = unused_name(docs, "_gone")
+    gone = near_duplicates(docs, doc_id=doc_id, **options).where(~F.col("kept")).select(F.col(doc_id).alias(key))
     gone = broadcast_if_small(stage(gone.distinct(), "gone"))
-    return docs.join(gone, F.col(doc_id) == F.col("_gone"), "left_anti")
+    return docs.join(gone, F.col(doc_id) == F.col(key), "left_anti")

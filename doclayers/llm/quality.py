@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from doclayers.staging import stage
 from doclayers.functions.bind import let
-from doclayers.llm.words import WORD, words
+from doclayers.llm.words import WORD, unused_name, words
 
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -91,12 +91,17 @@ def judge(docs: DataFrame, text: str = "text", host: str = "source", max_host_fa
     Columns of ``docs`` with the same names as added ones are replaced.
     """
     measured = measure(docs, text).withColumn("base_failed", failed_rules())
-    rates = host_failure_rates(measured.select(host, "base_failed"), host).select(
-        F.col("host").alias("_host"), F.col("rate").alias("host_rate")
-    )
+    key = unused_name(measured, "_host")
+    rates = host_failure_rates(measured.select(host, "base_failed"), host).select(F.col("host").alias(key), F.col("rate").alias("host_rate"))
     return (
         measured.drop("host_rate")
-        .join(rates, F.col(host).eqNullSafe(F.col("_host")), "left")
-        .drop("_host")
+        .join(rates, F.col(host).eqNullSafe(F.col(key)), "left")
+        .drop(key)
         .withColumn("kept", ~F.col("base_failed") & (F.col("host_rate") <= max_host_failures))
     )
+
+
+def drop_failing(docs: DataFrame, text: str = "text", host: str = "source", **options) -> DataFrame:
+    """The documents that :func:`judge` keeps, with their own columns, whatever these are called."""
+    own = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col(text).alias("text"), F.col(host).alias("host"))
+    return judge(own, "text", "host", **options).where("kept").select("doc.*")

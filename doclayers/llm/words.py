@@ -22,6 +22,14 @@ def words(text: Column, pattern: str = WORD) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def shingle_rows(docs: DataFrame, keys: list[str], text: str, n: int, pattern: str = WORD) -> DataFrame:
     """One row per run of ``n`` folded words: ``keys``, its first word's index
     ``at`` and a 64-bit ``shingle`` hash. Shorter texts give none.
