@@ -16,7 +16,7 @@ from doclayers.staging import new_folder, stage
 
 def pass_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that fail the rules or come from failing hosts."""
-    return quality.judge(docs).where("kept").select(*docs.columns)
+    return quality.drop_failing(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
