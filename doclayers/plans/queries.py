@@ -276,6 +276,10 @@ def defect_urgency_map(spark, base_dir):
     return reports.defect_urgency_map(_r(spark, base_dir))
 
 
+def section_condition_report(spark, base_dir):
+    return reports.section_condition_report(_r(spark, base_dir))
+
+
 def undecoded_values(spark, base_dir):
     return reports.undecoded_values(_r(spark, base_dir))
 

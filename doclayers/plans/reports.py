@@ -8,8 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doclayers import config
 from doclayers.functions.json import entries_to_map
 from doclayers.functions.text import ref_code
+from doclayers.operators import geometry
 from doclayers.plans import outputs
 from doclayers.plans.refresh import Refresh
 
@@ -120,23 +122,72 @@ def observation_table(r: Refresh, column: str = "observations") -> DataFrame:
     return rows.select("tenant", "table_name", "gid", "_id", "position", *keys)
 
 
-def defect_urgency_map(r: Refresh, table: str = "desordre", column: str = "observations") -> DataFrame:
-    """Every defect on the map with the date and urgency of its latest observation.
+def _latest_observations(r: Refresh, table: str, column: str) -> DataFrame:
+    """``(tenant, _id, gid, observation_date, n, urgence)`` of each object's latest observation.
 
     The latest has the greatest date, then the highest position; NULL dates come first.
     """
-    defects = r.layer_rows.filter(F.col("table_name") == table).select("tenant", "_id", "view_name", "designation", "geom")
     observed = r.children.filter(F.col("view_name") == f"v_{table}{column}")
     date = F.try_element_at("element", F.lit("date"))
     latest = observed.groupBy("tenant", "_id").agg(
         F.max(F.struct(date.alias("date"), "position", "gid")).alias("last"), F.count(F.lit(1)).alias("n")
     ).select("tenant", "_id", F.col("last.gid").alias("gid"), F.col("last.date").alias("observation_date"), "n")
     labels = _urgencies(r).filter(F.col("view_name") == f"v_{table}{column}").groupBy("tenant", "gid").agg(F.min("urgence").alias("urgence"))
+    return latest.join(labels, ["tenant", "gid"], "left")
+
+
+def defect_urgency_map(r: Refresh, table: str = "desordre", column: str = "observations") -> DataFrame:
+    """Every defect on the map with the date and urgency of its latest observation."""
+    defects = r.layer_rows.filter(F.col("table_name") == table).select("tenant", "_id", "view_name", "designation", "geom")
     return (
         defects.dropDuplicates(["tenant", "_id"])
-        .join(latest.join(labels, ["tenant", "gid"], "left"), ["tenant", "_id"], "left")
+        .join(_latest_observations(r, table, column), ["tenant", "_id"], "left")
         .select(
             "tenant", "_id", "view_name", "designation", "geom", F.col("gid").alias("observation_gid"), "observation_date", "urgence",
             F.coalesce("n", F.lit(0)).alias("n_observations"),
         )
     )
+
+
+def section_condition_report(r: Refresh, table: str = "desordre", column: str = "observations") -> DataFrame:
+    """Every levee section with its defects by current urgency and its last inspection, to plan repairs.
+
+    Defects count whether or not they can be shown on a map. Those whose latest
+    observation has no urgency are in ``n_defects`` only. Sections without
+    defects have an empty ``by_urgency``; designations behind a broken link are NULL.
+    """
+
+    def pick(table: str, **columns: str) -> DataFrame:
+        own = [(F.col(c) if c in r.rows.columns else F.lit(None).cast("string")).alias(name) for name, c in columns.items()]
+        return r.rows.filter(F.col("table_name") == table).select("tenant", *own)
+
+    sections = pick(config.SECTION_TABLE, section_id="_id", designation="designation", _levee=config.LEVEE_KEY)
+    levees = pick(config.LEVEE_TABLE, _levee="_id", levee_designation="designation", _system=config.SYSTEM_KEY)
+    systems = pick(config.SYSTEM_TABLE, _system="_id", system_designation="designation")
+    shapes = r.rows.filter((F.col("table_name") == config.SECTION_TABLE) & F.col("geometry").isNotNull())
+    lengths = geometry.measured_geometries(shapes, r.settings).select("tenant", F.col("_id").alias("section_id"), "length")
+
+    defects = pick(table, section_id=config.SECTION_KEY, _id="_id").join(_latest_observations(r, table, column), ["tenant", "_id"], "left")
+    # A section may have very many defects, but few labels.
+    labelled = defects.groupBy("tenant", "section_id", "urgence").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("n").isNull()).alias("unobserved"), F.max("observation_date").alias("last")
+    )
+    state = labelled.groupBy("tenant", "section_id").agg(
+        F.sum("n").alias("n_defects"),
+        F.sum("unobserved").alias("n_unobserved"),
+        F.map_from_entries(F.collect_list(F.when(F.col("urgence").isNotNull(), F.struct("urgence", "n")))).alias("by_urgency"),
+        F.max("last").alias("last_observation"),
+    )
+    return (
+        sections.join(levees, ["tenant", "_levee"], "left")
+        .join(systems, ["tenant", "_system"], "left")
+        .join(lengths, ["tenant", "section_id"], "left")
+        .join(state, ["tenant", "section_id"], "left")
+        .select(
+            "tenant", "section_id", "designation", "levee_designation", "system_designation", "length",
+            F.coalesce("n_defects", F.lit(0)).alias("n_defects"),
+            F.coalesce("n_unobserved", F.lit(0)).alias("n_unobserved"),
+            F.coalesce("by_urgency", F.create_map().cast("map<string,bigint>")).alias("by_urgency"),
+            "last_observation",
+        )
+    )

@@ -1,12 +1,13 @@
 """Reports on the golden tenant; expected rows are worked out by hand."""
 
 import tempfile
+from datetime import datetime
 
 import pytest
 
 from doclayers.plans import nightly
 from doclayers.plans import queries as q
-from tests.golden import write_inputs
+from tests.golden import doc, write_inputs
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +39,25 @@ def test_defects_show_their_latest_observation(spark, base):
     assert got["d2"] == (None, None, None, 0)
 
 
+def test_section_conditions(spark, tmp_path):
+    write_inputs(spark, str(tmp_path))
+    urgent, calm = ({"id": k, "date": d, "urgenceId": "RefUrgence:1"} for k, d in (("o8", "2025-03-01"), ("o9", None)))
+    more = [
+        doc("e1", "Desordre", linearId="t2", observations=[urgent, {"id": "o7", "date": "2024-01-01"}]),
+        doc("e2", "Desordre", linearId="t2", observations=[calm]),
+        doc("t3", "TronconDigue", digueId="nowhere", designation="T3"),
+    ]
+    rows = [(f"more{i}", "demo_db", "1-a", 900 + i, False, datetime(2026, 5, 1), raw) for i, raw in enumerate(more)]
+    couch = spark.read.parquet(f"{tmp_path}/couch_docs.parquet")
+    spark.createDataFrame(rows, couch.schema).write.mode("append").parquet(f"{tmp_path}/couch_docs.parquet")
+    got = {r["section_id"]: tuple(r)[2:] for r in q.section_condition_report(spark, str(tmp_path)).collect()}
+    assert got == {
+        "t1": ("t1", None, "se1", 1.0, 8, 7, {}, "2024-02-01"),  # one of them has a geometry that can't be read
+        "t2": ("t2", None, None, 1.0, 3, 1, {"Haute": 2}, "2025-03-01"),
+        "more2": ("t3", None, None, None, 0, 0, {}, None),
+    }
+
+
 def test_observations_are_published_as_one_table(spark, base):
     rows = nightly.publish_observations(spark, base, tempfile.mkdtemp(prefix="refresh-", dir="/tmp"))
     got = sorted((r["gid"], r["_id"], r["position"], r["id"], r["urgence"], r["valid"]) for r in rows.collect())
