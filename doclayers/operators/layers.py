@@ -112,20 +112,24 @@ def layer_rows(
     return out
 
 
+def shown_objects(measured: DataFrame, chain: DataFrame, profiles0: DataFrame) -> DataFrame:
+    """The measured objects that a layer shows, each once: the hierarchy rule without decoding."""
+    applies = hierarchy_tables(profiles0).select("tenant", "table_name", F.lit(True).alias("_applies"))
+    ch = chain.select("tenant", F.col("section_id").alias("_sid"), F.lit(True).alias("_resolved")).distinct()
+    section = F.col("linearid") if "linearid" in measured.columns else F.lit(None).cast("string")
+    base = measured.join(F.broadcast(applies), ["tenant", "table_name"], "left")
+    base = base.select("*", F.when(F.col("_applies").isNotNull(), section).alias("_sid"))
+    base = base.join(ch, ["tenant", "_sid"], "left").filter(F.col("_applies").isNull() | F.col("_resolved").isNotNull())
+    return base.select(*measured.columns)
+
+
 def layer_views(measured: DataFrame, chain: DataFrame, profiles0: DataFrame) -> DataFrame:
     """(tenant, table_name, view_name) of layers that will hold rows.
 
     Decoding can only multiply rows, so a layer is non-empty exactly when an
     object of its kind survives the hierarchy rule.
     """
-    applies = hierarchy_tables(profiles0).select("tenant", "table_name", F.lit(True).alias("_applies"))
-    ch = chain.select("tenant", F.col("section_id").alias("_sid"), F.lit(True).alias("_resolved")).distinct()
-    section = F.col("linearid") if "linearid" in measured.columns else F.lit(None).cast("string")
-    base = measured.select("tenant", "table_name", "suffix", section.alias("_section"))
-    base = base.join(F.broadcast(applies), ["tenant", "table_name"], "left")
-    base = base.select("*", F.when(F.col("_applies").isNotNull(), F.col("_section")).alias("_sid"))
-    base = base.join(ch, ["tenant", "_sid"], "left").filter(F.col("_applies").isNull() | F.col("_resolved").isNotNull())
-    return base.select(
+    return shown_objects(measured, chain, profiles0).select(
         "tenant", "table_name", F.concat(F.lit("v_"), F.col("table_name"), F.lit("_"), F.col("suffix")).alias("view_name")
     ).distinct()
 

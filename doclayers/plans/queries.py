@@ -280,6 +280,14 @@ def section_condition_report(spark, base_dir):
     return reports.section_condition_report(_r(spark, base_dir))
 
 
+def objects_along_sections(spark, base_dir):
+    return reports.objects_along_sections(_r(spark, base_dir))
+
+
+def nearest_structures(spark, base_dir):
+    return reports.nearest_structures(_r(spark, base_dir))
+
+
 def undecoded_values(spark, base_dir):
     return reports.undecoded_values(_r(spark, base_dir))
 

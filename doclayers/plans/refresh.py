@@ -179,6 +179,12 @@ class Refresh:
         """(tenant, table_name, view_name) of non-empty layers, without decoding."""
         return layers.layer_views(self.measured, enrich.section_chain(self.rows), self.profiles0)
 
+    @cached_property
+    def shown(self) -> DataFrame:
+        """Every object that a layer shows, once, with its ``display`` geometry."""
+        objects = layers.shown_objects(self.measured, enrich.section_chain(self.rows), self.profiles0)
+        return geometry.display_geometries(objects)
+
     @cached_property
     def layer_rows(self) -> DataFrame:
         """Layer rows with decoded attributes, not yet numbered."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from doclayers import config
 from doclayers.functions.json import entries_to_map
 from doclayers.functions.text import ref_code
-from doclayers.operators import geometry
+from doclayers.operators import geometry, nearby
 from doclayers.plans import outputs
 from doclayers.plans.refresh import Refresh
 
@@ -21,6 +21,9 @@ OBSERVATION_KEYS = (
     "nombredesordres", "etatgeneral", "photos", "author", "datemaj", "valid",
 )
 
+#: Tables of structures through or along which a levee may leak.
+STRUCTURE_TABLES = ("ouvragehydrauliqueassocie", "conduitefermee")
+
 
 def layer_extent(r: Refresh) -> DataFrame:
     """Bounding box and number of objects per layer, over the displayed geometries."""
@@ -191,3 +194,17 @@ def section_condition_report(r: Refresh, table: str = "desordre", column: str =
             "last_observation",
         )
     )
+
+
+def objects_along_sections(r: Refresh) -> DataFrame:
+    """Where along its levee section each map object starts and ends and how far off it lies, in metres."""
+    if config.SECTION_KEY not in r.measured.columns:  # no class of the model refers to sections
+        none = F.lit(None).cast("string").alias(config.SECTION_KEY)
+        return nearby.places_along_sections(r.shown.select("*", none), r.measured)
+    return nearby.places_along_sections(r.shown, r.measured)
+
+
+def nearest_structures(r: Refresh, table: str = "desordre", structures: tuple[str, ...] = STRUCTURE_TABLES) -> DataFrame:
+    """For every defect on the map the closest structure of its tenant and its distance in metres."""
+    found = nearby.nearest_objects(r.shown.filter(F.col("table_name") == table), r.shown.filter(F.col("table_name").isin(*structures)))
+    return found.withColumnsRenamed({"near_table": "structure_table", "near_id": "structure_id"})
