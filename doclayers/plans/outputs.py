@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from doclayers import config
 from doclayers.functions import wkt
 from doclayers.functions.json import is_nonempty_array
-from doclayers.functions.text import strip_last
+from doclayers.functions.text import fold_ascii, strip_last
 from doclayers.operators import documents, history, ingest, relations
 from doclayers.plans.refresh import Refresh
 from doclayers.sources import couch
@@ -346,12 +346,17 @@ def view_name_conflicts(r: Refresh) -> DataFrame:
             "tenant", "table_name", F.explode(F.array(*[F.lit(c) for c in ("gid1", "_id", "designation", "geom")])).alias("name")
         )
     )
-    dec_layer = dec_l.join(other_l.distinct(), ["tenant", "table_name", "name"], "left_semi").select(
+    # Two coded columns may also get the same name.
+    same_l = dec_l.groupBy("tenant", "table_name", "name").count().filter("count > 1").drop("count")
+    dec_layer = dec_l.join(other_l.unionByName(same_l).distinct(), ["tenant", "table_name", "name"], "left_semi").select(
         "tenant", F.col("table_name").alias("object_name"), "name"
     )
     keys1 = r.profiles1.select("tenant", F.col("object_name").alias("view"), F.col("column_name").alias("name"))
-    dec_c = r.child_bindings.select("tenant", F.col("view_name").alias("view"), strip_last(F.col("key"), 2).alias("name"))
-    dec_child = dec_c.join(keys1, ["tenant", "view", "name"], "left_semi").select(
+    coded_keys = r.child_bindings.select("tenant", F.col("view_name").alias("view"), "key").distinct()
+    dec_c = coded_keys.select("tenant", "view", strip_last(F.col("key"), 2).alias("name"))
+    same_c = dec_c.groupBy("tenant", "view", "name").count().filter("count > 1").drop("count")
+    own_c = dec_c.filter(F.col("name").isin("gid", "_id", "position"))
+    dec_child = dec_c.join(keys1.unionByName(same_c).unionByName(own_c).distinct(), ["tenant", "view", "name"], "left_semi").select(
         "tenant", F.col("view").alias("object_name"), "name"
     )
     dec_conf = dec_layer.unionByName(dec_child).withColumn("conflict", F.lit("decoded_column"))
@@ -441,7 +446,13 @@ def rejected_documents(r: Refresh) -> DataFrame:
     parsed = r.rows.filter(F.col("geometry").isNotNull()).select(
         "tenant", "database", "doc_id", "table_name", wkt.parse_wkt(F.col("geometry"))["valid"].alias("ok")
     )
-    geo = parsed.filter(~F.col("ok")).select("tenant", "database", "doc_id", "table_name", F.lit("bad_geometry").alias("reason"))
+    unread = stage(parsed.filter(~F.col("ok")).drop("ok"), "rejects")
+    # Class rows hold every value as text. Only documents tell a string from a number or an object, which is no geometry at all.
+    shape = F.from_json(fold_ascii(F.col("raw")), "geometry variant")["geometry"]
+    documents = r.tenant_docs.select("tenant", "database", "doc_id", "raw")
+    geo = unread.join(documents, ["tenant", "database", "doc_id"]).filter(F.schema_of_variant(shape) == "STRING").select(
+        "tenant", "database", "doc_id", "table_name", F.lit("bad_geometry").alias("reason")
+    )
     return bad.unionByName(geo)
 
 
