@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doclayers.llm.components import connected_components
-from doclayers.llm.words import fold
+from doclayers.llm.words import fold, unused_name
 from doclayers.staging import stage
 
 
@@ -93,7 +93,7 @@ def judge_urls(urls: DataFrame, rules: DataFrame, links: DataFrame, url: str = "
     ``links`` holds aliases as ``(from_url, to_url)``; redirects from a crawl log
     can be added to those of ``page_links``. A URL without rule and without a
     judged alias is allowed, a NULL URL too. ``urls`` columns named like the
-    added ones are replaced.
+    added ones are replaced, all others stay. Rows that repeat a URL each get its verdict.
     """
     links = stage(links.select("from_url", "to_url").distinct(), "aliases")
     ends = links.select(F.col("from_url").alias("url")).unionByName(links.select(F.col("to_url").alias("url")))
@@ -105,18 +105,20 @@ def judge_urls(urls: DataFrame, rules: DataFrame, links: DataFrame, url: str = "
         .groupBy("component")
         .agg(F.min("verdict").alias("_group_verdict"))  # 'allow' sorts before 'block'
     )
-    carried = members.join(verdicts, "component").select(F.col("node").alias("_node"), "_group_verdict")
-    own = ruled.select(F.col("url").alias("_url"), "rule", F.col("verdict").alias("_rule_verdict"))
     kept = urls.drop(*{"host", "path", "rule", "verdict"} - {url})
+    own_key, own, group_key, group = (unused_name(kept, name) for name in ("_url", "_own", "_node", "_group"))
+    by_rule = ruled.select(F.col("url").alias(own_key), F.struct("rule", "verdict").alias(own))
+    by_alias = members.join(verdicts, "component").select(F.col("node").alias(group_key), F.col("_group_verdict").alias(group))
     return (
-        kept.join(own, F.col(url) == F.col("_url"), "left")
-        .join(carried, F.col(url) == F.col("_node"), "left")
+        kept.join(by_rule, F.col(url) == F.col(own_key), "left")
+        .join(by_alias, F.col(url) == F.col(group_key), "left")
         .withColumns(
             {
                 "host": url_host(F.col(url)),
                 "path": url_path(F.col(url)),
-                "verdict": F.coalesce("_rule_verdict", "_group_verdict", F.lit("allow")),
+                "rule": F.col(own)["rule"],
+                "verdict": F.coalesce(F.col(own)["verdict"], F.col(group), F.lit("allow")),
             }
         )
-        .drop("_url", "_node", "_rule_verdict", "_group_verdict")
+        .drop(own_key, own, group_key, group)
     )

@@ -33,3 +33,25 @@ def test_an_allowed_alias_takes_precedence_but_own_rules_stay(verdicts):
 
 def test_urls_without_rule_and_alias_are_allowed(verdicts):
     assert verdicts["https://alone.org/"] == verdicts[None] == "allow"
+
+
+def test_own_columns_of_any_name_stay_and_repeated_rows_too(spark):
+    names = ["url", "_url", "_node", "_own", "_GROUP", "_group_verdict", "_rule_verdict", "rule"]
+    rows = [("https://bad.com/x", *"abcdefg"), ("https://bad.com/x", *"abcdefg"), (None, *"abcdefg")]
+    judged = judge_urls(
+        spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names)),
+        spark.createDataFrame(RULES, "rule string, verdict string"),
+        spark.createDataFrame([], "from_url string, to_url string"),
+    )
+    assert judged.columns == [*names[:-1], "host", "path", "rule", "verdict"]
+    assert sorted((tuple(r)[1:] for r in judged.collect()), key=lambda r: r[6]) == sorted(
+        [(*"abcdef", "", "", None, "allow"), *[(*"abcdef", "bad.com", "/x", "bad.com/", "block")] * 2], key=lambda r: r[6]
+    )
+
+
+def test_empty_tables(spark):
+    rules = spark.createDataFrame([], "rule string, verdict string")
+    links = spark.createDataFrame([], "from_url string, to_url string")
+    urls = spark.createDataFrame([("https://a.org/",)], "url string")
+    assert [r.verdict for r in judge_urls(urls, rules, links).collect()] == ["allow"]
+    assert judge_urls(urls.limit(0), rules, links).count() == 0
