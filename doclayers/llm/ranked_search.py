@@ -104,7 +104,7 @@ def candidates(values: np.ndarray, uses: np.ndarray, weakest: np.ndarray) -> np.
 
 
 class Search:
-    """The best ``k`` documents of a task for each item."""
+    """The best ``k`` documents of a task for each item; every task needs its own."""
 
     def __init__(self, groups: list[Group], weights: np.ndarray, n_docs: int, n_terms: int, k: int):
         self.groups, self.weights, self.n_docs, self.n_terms, self.k = groups, weights, n_docs, n_terms, k
@@ -173,7 +173,8 @@ def _term_lists(vocabulary):
 
 def _search(search):
     def run(batches) -> Iterator[pa.RecordBatch]:
-        found, id_type = search.value, None
+        # Worker processes keep a broadcast value for their next tasks, so what is found mustn't be stored in it.
+        found, id_type = Search(*search.value), None
         for batch in batches:
             id_type = batch.schema.field(0).type
             lists = batch.column(2)
@@ -209,7 +210,7 @@ def _search_block(docs: DataFrame, block: list, k: int) -> DataFrame | None:
         holding[term] = n
     weights = np.array([math.floor(1000 * math.log((2 * totals["docs"] + 2) / (2 * n + 1))) for n in holding.tolist()], np.int64)
     groups = group_items([np.array([numbers[w] for w in terms], np.int64) for terms in counted], holding)
-    search = spark.sparkContext.broadcast(Search(groups, weights, totals["docs"], totals["terms"], k))
+    search = spark.sparkContext.broadcast((groups, weights, totals["docs"], totals["terms"], k))
     result = T.StructType([T.StructField("item", T.LongType()), T.StructField("doc", id_field.dataType), T.StructField("score", T.LongType())])
     return listed.where("id IS NOT NULL AND size(terms) > 0").mapInArrow(_search(search), result)
 

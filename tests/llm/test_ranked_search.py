@@ -69,6 +69,21 @@ def test_items_in_several_blocks_and_groups(spark, monkeypatch):
     assert found(spark, items, docs) == plain_ranks(items, [d[:2] for d in docs])
 
 
+def test_more_tasks_than_workers(spark):
+    """Each document ranks once, however many tasks a worker process runs."""
+    docs = [(i, f"fox w{i % 7} " + "sky " * (i % 5)) for i in range(400)]
+    items = [(1, "fox w3"), (2, "sky w5 w6")]
+    wanted = spark.createDataFrame(items, "item_id long, text string")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")  # a task for each file
+    try:
+        held = spark.createDataFrame(docs, "doc_id long, text string").repartition(40)
+        rows = sorted(tuple(r) for r in ranked_search.best_documents(wanted, held).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert rows == plain_ranks(items, docs)
+
+
 def test_empty_tables(spark):
     assert found(spark, [], [(1, "a", None, None)]) == []
     assert found(spark, [(1, "a")], []) == []
