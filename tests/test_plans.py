@@ -2,6 +2,7 @@ import tempfile
 
 import pytest
 
+from doclayers.operators.ingest import class_rows
 from doclayers.plans import outputs
 from doclayers.plans.refresh import Refresh
 from tests.golden import write_inputs
@@ -41,3 +42,11 @@ def test_relation_graph_has_no_cartesian_join(refresh):
     plan = _plan(outputs.relation_graph(refresh))
     for bad in BANNED:
         assert bad not in plan
+
+
+def test_declared_columns_are_looked_up_per_class_not_per_document(spark):
+    loaded = spark.createDataFrame([("t", "d", "a", "x", '{"j": 2, "k": 1}')], "tenant string, database string, table_name string, doc_id string, raw string")
+    classes = spark.createDataFrame([("a", ["_id", "k"])], "table_name string, columns array<string>")
+    rows = class_rows(loaded, classes, ["_id", "j", "k"])
+    assert [(r["j"], r["k"]) for r in rows.collect()] == [(None, "1")]
+    assert "array_contains" not in rows._jdf.queryExecution().optimizedPlan().toString().split("Join")[0]
