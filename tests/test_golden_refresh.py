@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from doclayers.plans import queries as q
+from doclayers.plans.refresh import Refresh
 from tests.golden import write_inputs
 
 
@@ -96,6 +97,16 @@ def test_layers(spark, base):
         assert [g for vv, g in ids if vv == v] == list(range(1, 1 + sum(1 for vv, _ in ids if vv == v)))
 
 
+def test_layers_of_tables_without_coded_columns_keep_their_attributes(spark, base):
+    lay = q.line_layer(spark, base).filter("view_name = 'v_troncondigue_l'")
+    assert {r["_id"]: r["attributes"] for r in lay.collect()} == {"t1": {"digueid": "dg1"}, "t2": {"digueid": "dg2"}}
+
+
+def test_objects_carry_only_the_values_they_have(spark, base):
+    carried = Refresh.load(spark, base).measured.select(F.explode("_vals").alias("name", "value"))
+    assert carried.filter("value IS NULL").isEmpty() and not carried.isEmpty()
+
+
 def test_measures(spark, base):
     lengths = {r["_id"]: r["length"] for r in q.geometry_lengths(spark, base).collect()}
     areas = {r["_id"]: r["area"] for r in q.geometry_areas(spark, base).collect()}
