@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from doclayers.functions.json import entries_to_map, is_nested_value, is_object, object_elements
+from doclayers.functions.json import dedupe_entries, entries_to_map, is_nested_value, is_object, object_elements
 
 
 def test_object_elements_positions_and_last_key_wins(spark):
@@ -64,3 +64,9 @@ def test_is_object_takes_the_whole_text(spark):
     }
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     assert {r[0]: r[1] for r in df.select("t", is_object(F.col("t"))).collect()} == texts
+
+
+def test_documents_are_parsed_once_per_object(spark):
+    """Parsing stands once in the expression, not again for every key of an object."""
+    plan = spark.range(1).select(F.lit('{"a":1}').alias("t")).select(dedupe_entries(F.map_entries(F.from_json("t", "map<string,string>"))))
+    assert plan._jdf.queryExecution().analyzed().toString().count("from_json") == 1
