@@ -80,3 +80,13 @@ def test_parse_point(spark):
     got = [r["v"] for r in df.select(wkt.parse_point(F.col("t")).alias("v")).collect()]
     assert got[0]["x"] == 1.0 and got[0]["y"] == 2.0
     assert got[1:] == [None, None, None]
+
+
+def test_vertices_are_read_without_splitting_by_pattern(spark, capsys):
+    # Made-up geometries for the test.
+    df = spark.createDataFrame([("POINT Z (1   2  3)",), ("LINESTRING ( 1  2 ,\n3 4 )",)], "t string").select(wkt.parse_wkt(F.col("t"))["geom"].alias("g"))
+    assert [[tuple(v) for v in r["g"][0][0]] for r in df.collect()] == [[(1.0, 2.0)], [(1.0, 2.0), (3.0, 4.0)]]
+    capsys.readouterr()
+    df.explain(True)
+    # The pattern would be compiled anew for every vertex.
+    assert "split(" not in capsys.readouterr().out
