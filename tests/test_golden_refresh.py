@@ -372,3 +372,11 @@ def test_records_are_followed_to_any_depth_and_shared_keys_lead_to_all(spark):
     below = [("t", "1", 1, "a", None, "1"), ("t", "1", 1, "a", None, "2"), ("t", "1", 2, "b", "1", "1"), ("t", "1", 2, "b", "2", "1"), ("t", "1", 3, "c", "1", "1")]
     assert [r for r in got if r[2]] in (norm(below), norm(below + below[-1:]))
     assert [r for r in got if not r[2]] == [("t", "1", 0, "top", None, None), ("t", "2", 0, "top", None, None), ("u", "1", 0, "top", None, None)]
+
+
+def test_nested_elements_and_their_keys_are_derived_once(spark, base):
+    r = Refresh.load(spark, base)
+    # Stored stages are read from files of their own, not from the elements they come from.
+    source = set(r.elements.inputFiles())
+    for derived in (r.profiles1, r.gelements, r.keys0, r.child_bindings):
+        assert not source & set(derived.inputFiles())
