@@ -59,14 +59,14 @@ def binary_layers(r: Refresh) -> DataFrame:
 
 
 def write_layers(r: Refresh, run_dir: str) -> dict[str, DataFrame]:
-    return {"layers": sinks.write_dataset(binary_layers(r), f"{run_dir}/layers", ("tenant", "view_name"), ("gid1",))}
+    return {"layers": sinks.write_dataset(binary_layers(r), f"{run_dir}/layers", ("tenant", "view_name"), ("gid1",), dealt=True)}
 
 
 def write_children(r: Refresh, run_dir: str) -> dict[str, DataFrame]:
     children = outputs.labelled_children(r)
     return {
         "children": sinks.write_dataset(children, f"{run_dir}/children", ("tenant", "view_name"), ("_id", "position")),
-        "grandchildren": sinks.write_dataset(r.grandchildren, f"{run_dir}/grandchildren", ("tenant", "view_name"), ("gid",)),
+        "grandchildren": sinks.write_dataset(r.grandchildren, f"{run_dir}/grandchildren", ("tenant", "view_name"), ("gid",), dealt=True),
     }
 
 

@@ -21,16 +21,18 @@ def default_output_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/doclayers"
 
 
-def write_dataset(df: DataFrame, path: str, partition_by=("tenant",), order=()) -> DataFrame:
+def write_dataset(df: DataFrame, path: str, partition_by=("tenant",), order=(), dealt: bool = False) -> DataFrame:
     """Replace the dataset at ``path`` and read it back, which also works without any rows.
 
     Rows are range-partitioned on the partition columns and ``order`` first,
     so each task writes a contiguous run of partitions (few files), and a
     large partition is split over several tasks by the ``order`` columns.
+    Numbered rows are ``dealt`` out that way already and move no more.
     """
     keys = [*partition_by, *order]
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    out = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys) if keys else df
+    out = df if dealt or not keys else df.repartitionByRange(n, *keys)
+    out = out.sortWithinPartitions(*keys) if keys else out
     out.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

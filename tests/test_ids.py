@@ -3,6 +3,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from doclayers.operators.ids import dense_number
+from doclayers.sources.sinks import write_dataset
 
 
 @settings(max_examples=8, deadline=None)
@@ -32,3 +33,20 @@ def test_many_rows_with_payload_are_numbered_without_gaps(spark, tmp_path):
     stats = numbered.groupBy("g").agg(F.count("*"), F.count_distinct("n"), F.min("n"), F.max("n"), F.count_distinct("payload")).collect()
     assert sum(r[1] for r in stats) == 200_000
     assert all(r[1] == r[2] == r[4] == r[5] and r[3] == 1 for r in stats)
+
+
+def test_numbered_rows_stay_where_they_are(spark, tmp_path, capsys):
+    rows = spark.range(1000).select((F.col("id") % 3).alias("g"), "id")
+    numbered = dense_number(rows, ["g"], [F.col("id")], "n", num_partitions=4)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        capsys.readouterr()
+        numbered.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    written = write_dataset(numbered, f"{tmp_path}/rows", ("g",), ("n",), dealt=True)
+    assert {(r["g"], r["n"]) for r in written.collect()} == {(i % 3, i // 3 + 1) for i in range(1000)}
+    # Four ranges and three groups: at most six pieces.
+    assert len(written.inputFiles()) <= 6
