@@ -19,6 +19,14 @@ def test_folding_lowers_runs_of_ascii_letters_only(spark, capsys):
     assert "translate(" not in _plan(folded, capsys)
 
 
+def test_folding_splits_only_texts_with_other_letters(spark, capsys):
+    # Made-up texts for the test: letters that lower() would change stand beside some that it keeps.
+    texts = {"Crête Été ǅB": "crête Été ǅb", "Straße ﬁN ⅧA ⒶB": "straße ﬁn Ⅷa Ⓐb", "ABC": "abc", "éA": "éa", "ÉA": "Éa"}
+    folded = spark.createDataFrame([(t,) for t in texts], "t string").select("t", fold_ascii(F.col("t")).alias("f"))
+    assert {r["t"]: r["f"] for r in folded.collect()} == texts
+    assert "octet_length" in _plan(folded, capsys)
+
+
 def test_headers_tell_whole_objects_from_other_texts(spark):
     # Made-up and deliberately broken documents for the test.
     texts = {
