@@ -22,6 +22,17 @@ def test_only_columns_that_hold_arrays_are_read_for_nested_values(spark, monkeyp
     assert {r["column_name"]: r["role"] for r in without.collect()}["s"] == "scalar"
 
 
+def test_columns_are_counted_a_few_at_a_time(spark, monkeypatch):
+    # Made-up class rows for the test.
+    rows = spark.createDataFrame([("t", "a", "1", "x", None, " [{}]"), ("t", "a", "2", "", None, None)], "tenant string, table_name string, _id string, b string, c string, d string")
+    tables = spark.createDataFrame([("t", "a")], "tenant string, table_name string")
+    classes = spark.createDataFrame([("a", ["_id", "b", "c", "d"]), ("z", ["_id"])], "table_name string, columns array<string>")
+    declared = profile.declared_columns(classes, tables)
+    monkeypatch.setattr(profile, "COLUMNS_AT_ONCE", 3)
+    found = profile.table_profiles(rows, ["_id", "b", "c", "d"], declared)
+    assert {r["column_name"]: (r["n_values"], r["role"]) for r in found.collect()} == {"_id": (2, "scalar"), "b": (2, "scalar"), "c": (0, "empty"), "d": (1, "nested")}
+
+
 def test_nested_members_are_picked_without_a_map_of_every_element(spark):
     # Made-up child elements for the test.
     entries = [{"key": "id", "value": "o1"}, {"key": "photos", "value": '[{"id": "p1"}, 2, {"id": "p2"}]'}]
