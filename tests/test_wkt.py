@@ -90,3 +90,16 @@ def test_vertices_are_read_without_splitting_by_pattern(spark, capsys):
     df.explain(True)
     # The pattern would be compiled anew for every vertex.
     assert "split(" not in capsys.readouterr().out
+
+
+def test_usual_and_unusual_spellings_give_the_same_geometry(spark):
+    # Made-up geometries for the test.
+    texts = ["point (1.5 -2)", "linestring (0 0, 3 4e1 7)", "multilinestring ((0 0, 0 2), (1 0, 1 3))", "polygon ((0 0, 4 0, 0 3, 0 0))", "multipolygon (((0 0, 4 0, 0 3, 0 0)), ((9 9, 8 9, 8 8, 9 9)))"]
+    df = spark.createDataFrame([(t, t.replace(",", " ,").replace(")", " )")) for t in texts], "a string, b string")
+    rows = df.select("a", wkt._parse_plain(F.col("a")).alias("plain"), wkt._parse_plain(F.col("b"))["geom"].alias("odd"), *[wkt.parse_wkt(F.col(c)).alias(f"g{c}") for c in "ab"]).collect()
+    for r in rows:
+        assert r["ga"]["valid"] and r["ga"] == r["gb"] and r["plain"]["geom"] == r["ga"]["geom"], r["a"]
+        assert r["odd"] != r["ga"]["geom"], r["a"]
+    wrong = ["linestring (1 2 3 4, 5 6)", "linestring (1 2, 3)", "multipoint (1 2)", "linestring (01 2 3 4)", "polygon ((0 0, 1 0, 1 1, 0 0)", "linestring (0 0, 1 1), (2 2, 3 3)", "polygon ((0 0, 4 0, 0 3, 0 0)), ((0 0, 4 0, 0 3, 0 0))", "multilinestring ((0 0, 1 1)), ((0 0, 1 1))", "point (1 2), (1 2)", "point ()"]
+    found = spark.createDataFrame([(t,) for t in wrong], "t string").select("t", wkt.parse_wkt(F.col("t"))["valid"].alias("v")).collect()
+    assert [r["t"] for r in found if r["v"]] == []
