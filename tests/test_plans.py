@@ -1,6 +1,7 @@
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from doclayers.operators.ingest import class_rows
 from doclayers.plans import outputs
@@ -31,6 +32,12 @@ def test_stage_plans_stay_in_the_jvm_without_cartesian_joins(refresh, stage):
         assert bad not in plan, (stage, bad)
 
 
+def test_objects_are_measured_without_values_that_no_layer_shows(refresh):
+    assert "_vals" not in refresh.geometries.columns
+    carried = {r["name"] for r in refresh.measured.select(F.explode("_vals").alias("name", "value")).select("name").distinct().collect()}
+    assert "designation" in carried and not carried & {"geometry", "observations"}
+
+
 def test_row_numbering_is_not_a_single_partition_window(refresh):
     plan = _plan(refresh.layers)
     assert "singlepartition" not in plan.lower()
